@@ -46,18 +46,18 @@ def _sort_key(row):
     return out
 
 
-def _close(a, b) -> bool:
+def _close(a, b, abs_tol: float = 1e-6) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         a, b = float(a), float(b)
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=abs_tol)
     return a == b
 
 
-def mismatches(left: list[tuple], right: list[tuple], limit: int = 5) -> list[str]:
+def mismatches(left: list[tuple], right: list[tuple], limit: int = 5, abs_tol: float = 1e-6) -> list[str]:
     """Differences between two row multisets; empty when they agree."""
     if len(left) != len(right):
         return [f"row count {len(left)} != {len(right)}"]
@@ -65,7 +65,7 @@ def mismatches(left: list[tuple], right: list[tuple], limit: int = 5) -> list[st
     rhs = sorted(([_norm(v) for v in r] for r in right), key=_sort_key)
     out = []
     for a, b in zip(lhs, rhs):
-        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
+        if len(a) != len(b) or not all(_close(x, y, abs_tol) for x, y in zip(a, b)):
             out.append(f"{a} != {b}")
             if len(out) >= limit:
                 break
