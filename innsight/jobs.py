@@ -188,6 +188,10 @@ def stay_length_by_room_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.stay_length_by_room_class(model(spark, data_dir))
 
 
+def length_of_stay_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.length_of_stay_revenue(model(spark, data_dir))
+
+
 # ---- demand and guests -----------------------------------------------------------------
 
 def channel_mix_by_room(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +226,10 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.approx_lead_time_quantiles(model(spark, data_dir))
 
 
+def platform_lead_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.platform_lead_mix(model(spark, data_dir))
+
+
 # ---- scenarios and hotels --------------------------------------------------------------
 
 def demand_uplift_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,6 +370,7 @@ def report_jobs() -> dict:
         "city_revenue_share": revenue.city_revenue_share,
         "guest_history": revenue.guest_history,
         "stay_length_by_room_class": revenue.stay_length_by_room_class,
+        "length_of_stay_revenue": revenue.length_of_stay_revenue,
         "channel_mix_by_room": demand.channel_mix_by_room,
         "bookings_per_month": demand.bookings_per_month,
         "platform_scorecard": demand.platform_scorecard,
@@ -370,6 +379,7 @@ def report_jobs() -> dict:
         "booking_pace_curve": demand.booking_pace_curve,
         "approx_distinct_guests": demand.approx_distinct_guests,
         "approx_lead_time_quantiles": demand.approx_lead_time_quantiles,
+        "platform_lead_mix": demand.platform_lead_mix,
         "demand_uplift_projection": scenarios.demand_uplift_projection,
         "city_revenue_projection": scenarios.city_revenue_projection,
         "cancellation_savings": scenarios.cancellation_savings,
