@@ -77,3 +77,19 @@ def floor_capped(value: Column | str, factor: float | str | Decimal, cap: Column
 def format_amount(value: Column | str, digits: int = 2) -> Column:
     """Fixed decimals with thousands separators, e.g. 1,234.50."""
     return F.format_number(_col(value), digits)
+
+
+def exact_floor_div(top: Column | str, bottom: Column | str) -> Column:
+    """floor(top / bottom) for a non-negative top and positive bottom, in exact decimal arithmetic."""
+    t = _col(top).cast("decimal(38,0)")
+    b = _col(bottom).cast("decimal(38,0)")
+    return ((t - F.pmod(t, b)) / b).cast("decimal(38,0)")
+
+
+def half_away_quotient(num: Column | str, den: Column | str, scale: int) -> Column:
+    """num / den in units of 10^-scale, rounded half away from zero, exact; NULL unless den > 0."""
+    a = _col(num).cast("decimal(38,0)")
+    b = _col(den).cast("decimal(38,0)")
+    unit = 10 ** scale
+    mag = exact_floor_div(F.abs(a) * F.lit(2 * unit) + b, b * F.lit(2))
+    return F.when(b > 0, F.when(a < 0, -mag).otherwise(mag))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.booking import cancel_flag, derived_day_type, month_label, occupancy, week_start
-from innsight.functions.numeric import nonzero_ratio, safe_ratio
+from innsight.functions.numeric import half_away_quotient, hundredths_to_double, nonzero_ratio, safe_ratio
 from innsight.operators.cells import cell_kpis, with_cell_ratios
 from innsight.operators.joins import attach_calendar, attach_hotels, attach_rooms
 from innsight.sources.model import StarSchema
@@ -80,21 +80,26 @@ def kpis_by_city_platform_day_type(m: StarSchema) -> DataFrame:
     Each booking row counts its cell once, so a cell with n bookings on a platform weighs n.
     Instead of fanning cells out to bookings, bookings are first counted per cell and
     platform; the mean is then sum(x * n) / sum(n where x is not NULL).
+
+    The means are exact and independent of summation order: each cell ratio is taken in
+    millionths (halves away from zero), weighted and summed in decimal, and the mean is
+    rounded to hundredths in integer arithmetic. A mean on a half-way point therefore rounds
+    the same way however the rows are partitioned.
     """
     per_platform = m.bookings.groupBy(*CELL, "booking_platform").agg(F.count(F.lit(1)).alias("n"))
     c = cells(m).select(
         *CELL,
-        F.when(F.col("capacity") > 0,
-               F.lit(100.0) * F.col("successful_bookings").cast("double") / F.col("capacity")).alias("occ_pct"),
-        "adr", "revpar",
+        half_away_quotient(F.col("successful_bookings").cast("long") * 100, "capacity", 6).alias("occ_pct"),
+        half_away_quotient("realized_rev", "successful_bookings", 6).alias("adr"),
+        half_away_quotient("realized_rev", "capacity", 6).alias("revpar"),
     )
     j = per_platform.join(c, CELL, "inner")
     j = attach_calendar(attach_hotels(j, m.hotels, columns=("city",)), m.calendar)
 
     def weighted(x: str):
-        return F.round(
-            F.sum(F.col(x) * F.col("n")) / F.sum(F.when(F.col(x).isNotNull(), F.col("n"))), 2
-        )
+        total = F.sum(F.col(x) * F.col("n"))
+        weight = F.sum(F.when(F.col(x).isNotNull(), F.col("n")))
+        return hundredths_to_double(half_away_quotient(total, weight * F.lit(10 ** 4), 0))
 
     out = j.groupBy("city", "booking_platform", "day_type").agg(
         weighted("occ_pct").alias("avg_occupancy_percent"),

@@ -90,7 +90,7 @@ def test_enriched_bookings_keep_every_row_once_per_hotel_listing(spark):
     assert enriched == expected
 
 
-@pytest.mark.parametrize("report", ["kpis_by_day_type", "hotel_scorecard", "channel_mix_by_room",
+@pytest.mark.parametrize("report", ["kpis_by_day_type", "kpis_by_city_platform_day_type", "hotel_scorecard", "channel_mix_by_room",
                                     "weekly_kpi_trend", "cancellation_by_segment_lead"])
 def test_results_do_not_depend_on_input_partitioning(spark, report):
     d = data_folder("odd")
