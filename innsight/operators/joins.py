@@ -1,10 +1,12 @@
 """Joins of the facts to their dimensions.
 
 The calendar and the room list are fixed-domain dimensions (one row per day of the
-calendar, one per room type), so they are broadcast explicitly. The hotel list grows with
-the business, so its join carries no hint: Spark broadcasts it only while its measured size
-stays under ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at runtime by adaptive
-execution) and falls back to a shuffled sort-merge join beyond that.
+calendar, one per room type). They are broadcast, but only behind a size check: the
+optimizer's estimate of the side's size (from file sizes, no job) must stay under
+``BROADCAST_LIMIT_BYTES``; a larger side is joined without a hint. The hotel list grows with
+the business, so its join carries no hint at all: Spark broadcasts it only while its
+measured size stays under ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at runtime by
+adaptive execution) and falls back to a shuffled sort-merge join beyond that.
 """
 
 from __future__ import annotations
@@ -13,10 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Largest estimated size of a dimension that is broadcast explicitly.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_size_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``, read from its plan statistics without a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its estimated size is at most ``limit_bytes``, else as is."""
+    return F.broadcast(df) if estimated_size_bytes(df) <= limit_bytes else df
+
+
 def attach_calendar(df: DataFrame, calendar: DataFrame, how: str = "inner",
                     keep_date: bool = False, on: str = "check_in_date") -> DataFrame:
     """Join the calendar on ``df[on] = calendar.date``."""
-    cal = F.broadcast(calendar)
+    cal = broadcast_if_small(calendar)
     out = df.join(cal, df[on] == cal["date"], how)
     return out if keep_date else out.drop(cal["date"])
 
@@ -24,7 +40,7 @@ def attach_calendar(df: DataFrame, calendar: DataFrame, how: str = "inner",
 def attach_rooms(df: DataFrame, rooms: DataFrame, how: str = "inner",
                  keep_id: bool = False, on: str = "room_category") -> DataFrame:
     """Join the room list on ``df[on] = rooms.room_id`` (both already right-trimmed)."""
-    r = F.broadcast(rooms)
+    r = broadcast_if_small(rooms)
     out = df.join(r, df[on] == r["room_id"], how)
     return out if keep_id else out.drop(r["room_id"])
 

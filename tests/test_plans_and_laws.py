@@ -101,3 +101,13 @@ def test_results_do_not_depend_on_input_partitioning(spark, report):
     a = [tuple(r) for r in fn(m).collect()]
     b = [tuple(r) for r in fn(shuffled).collect()]
     assert mismatches(a, b) == []
+
+
+def test_broadcast_only_below_the_size_limit(spark):
+    from innsight.operators import joins
+    small = spark.range(10)
+    assert joins.estimated_size_bytes(small) > 0
+    hinted = joins.broadcast_if_small(small)
+    assert "BroadcastExchange" in _plan(spark.range(1000).join(hinted, "id"))
+    big = joins.broadcast_if_small(small, limit_bytes=1)
+    assert big is small
