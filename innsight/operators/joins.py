@@ -4,9 +4,9 @@ The calendar and the room list are fixed-domain dimensions (one row per day of t
 calendar, one per room type). They are broadcast, but only behind a size check: the
 optimizer's estimate of the side's size (from file sizes, no job) must stay under
 ``BROADCAST_LIMIT_BYTES``; a larger side is joined without a hint. The hotel list grows with
-the business, so its join carries no hint at all: Spark broadcasts it only while its
-measured size stays under ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at runtime by
-adaptive execution) and falls back to a shuffled sort-merge join beyond that.
+the business: only its needed columns are projected, and that projection goes through the
+same size check, falling back to a shuffled sort-merge join (with adaptive skew splitting)
+beyond it.
 """
 
 from __future__ import annotations
@@ -47,8 +47,14 @@ def attach_rooms(df: DataFrame, rooms: DataFrame, how: str = "inner",
 
 def attach_hotels(df: DataFrame, hotels: DataFrame, how: str = "inner",
                   columns: tuple[str, ...] = ("property_name", "category", "city")) -> DataFrame:
-    """Join hotel attributes on property_id. A hotel listed twice yields two rows."""
-    h = hotels.select("property_id", *columns)
+    """Join hotel attributes on property_id. A hotel listed twice yields two rows.
+
+    Only the needed hotel columns are kept, and that projection is broadcast while its
+    estimated size is under the limit, so the bookings (where one hotel can hold a large
+    share of the rows) are not shuffled by hotel. Beyond the limit the join is left to
+    adaptive execution, which splits a skewed hotel's partition in a sort-merge join.
+    """
+    h = broadcast_if_small(hotels.select("property_id", *columns))
     return df.join(h, "property_id", how)
 
 
