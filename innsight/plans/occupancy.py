@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.booking import cancel_flag, derived_day_type, month_label, occupancy, week_start
 from innsight.functions.numeric import half_away_quotient, hundredths_to_double, nonzero_ratio, safe_ratio
-from innsight.operators.cells import cell_kpis, with_cell_ratios
+from innsight.operators.cells import cell_kpis, cell_kpis_from_revenue, with_cell_ratios
 from innsight.operators.joins import attach_calendar, attach_hotels, attach_rooms
 from innsight.sources.model import StarSchema
 from innsight.sources.schema import CELL
@@ -79,15 +79,24 @@ def kpis_by_city_platform_day_type(m: StarSchema) -> DataFrame:
 
     Each booking row counts its cell once, so a cell with n bookings on a platform weighs n.
     Instead of fanning cells out to bookings, bookings are first counted per cell and
-    platform; the mean is then sum(x * n) / sum(n where x is not NULL).
+    platform; the mean is then sum(x * n) / sum(n where x is not NULL). The same pass sums
+    realized revenue per cell and platform, from which the cell revenue is derived, so the
+    bookings are scanned and shuffled once.
 
     The means are exact and independent of summation order: each cell ratio is taken in
     millionths (halves away from zero), weighted and summed in decimal, and the mean is
     rounded to hundredths in integer arithmetic. A mean on a half-way point therefore rounds
     the same way however the rows are partitioned.
     """
-    per_platform = m.bookings.groupBy(*CELL, "booking_platform").agg(F.count(F.lit(1)).alias("n"))
-    c = cells(m).select(
+    per_platform = m.bookings.groupBy(*CELL, "booking_platform").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue_realized").alias("rev"))
+    if m.cell_table is not None:
+        base = m.cell_table
+    else:
+        # one pass over the bookings serves both the platform weights and the cell revenue
+        revenue = per_platform.groupBy(*CELL).agg(F.sum("rev").alias("booking_revenue"))
+        base = cell_kpis_from_revenue(m.inventory, revenue)
+    c = base.select(
         *CELL,
         half_away_quotient(F.col("successful_bookings").cast("long") * 100, "capacity", 6).alias("occ_pct"),
         half_away_quotient("realized_rev", "successful_bookings", 6).alias("adr"),
