@@ -56,6 +56,10 @@ def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.monthly_kpis(model(spark, data_dir))
 
 
+def city_seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.city_seasonality_index(model(spark, data_dir))
+
+
 def kpis_by_city_platform_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.kpis_by_city_platform_day_type(model(spark, data_dir))
 
@@ -184,6 +188,10 @@ def guest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.guest_history(model(spark, data_dir))
 
 
+def guest_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.guest_value_segments(model(spark, data_dir))
+
+
 def stay_length_by_room_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.stay_length_by_room_class(model(spark, data_dir))
 
@@ -339,6 +347,7 @@ def report_jobs() -> dict:
         "vacancy_by_day_type_room_class": occupancy.vacancy_by_day_type_room_class,
         "kpis_by_day_type": occupancy.kpis_by_day_type,
         "monthly_kpis": occupancy.monthly_kpis,
+        "city_seasonality_index": occupancy.city_seasonality_index,
         "kpis_by_city_platform_day_type": occupancy.kpis_by_city_platform_day_type,
         "occupancy_month_day_type_pivot": occupancy.occupancy_month_day_type_pivot,
         "occupancy_by_room_class": occupancy.occupancy_by_room_class,
@@ -369,6 +378,7 @@ def report_jobs() -> dict:
         "top_leaking_properties": revenue.top_leaking_properties,
         "city_revenue_share": revenue.city_revenue_share,
         "guest_history": revenue.guest_history,
+        "guest_value_segments": revenue.guest_value_segments,
         "stay_length_by_room_class": revenue.stay_length_by_room_class,
         "length_of_stay_revenue": revenue.length_of_stay_revenue,
         "channel_mix_by_room": demand.channel_mix_by_room,

@@ -74,6 +74,46 @@ def monthly_kpis(m: StarSchema) -> DataFrame:
     return out.orderBy(F.asc_nulls_last("first_night")).drop("first_night")
 
 
+def city_seasonality_index(m: StarSchema) -> DataFrame:
+    """Each month's occupancy and ADR per city, indexed against the city's whole period.
+
+    Occupancy is rooms sold over capacity and ADR cell revenue over rooms sold, both ratios
+    of sums. The index is 100 times the month's ratio over the city's ratio for all its
+    nights, so 100 is an average month, 120 a month 20% above it: the basis for seasonal
+    price bands per city. Cells of hotels without a city are left out.
+
+    The cells are summed to one row per city and month before the per-city totals are taken,
+    so the window holds cities x months rows, never cells or bookings.
+    """
+    c = attach_calendar(attach_hotels(cells(m), m.hotels, columns=("city",)), m.calendar)
+    c = c.where(F.col("city").isNotNull())
+    monthly = c.groupBy("city", F.col("mmm_yy").alias("month_label")).agg(
+        F.sum("successful_bookings").alias("rooms_sold"),
+        F.sum("capacity").alias("capacity"),
+        F.sum("realized_rev").alias("revenue"),
+        F.min("check_in_date").alias("first_night"),
+    )
+    city = Window.partitionBy("city")
+    monthly = monthly.withColumns({
+        "city_sold": F.sum("rooms_sold").over(city),
+        "city_capacity": F.sum("capacity").over(city),
+        "city_revenue": F.sum("revenue").over(city),
+    })
+    month_occ = safe_ratio("rooms_sold", "capacity")
+    month_adr = safe_ratio("revenue", "rooms_sold")
+    city_occ = safe_ratio("city_sold", "city_capacity")
+    city_adr = safe_ratio("city_revenue", "city_sold")
+    out = monthly.select(
+        "city", "month_label", "rooms_sold", "capacity", "revenue",
+        month_occ.alias("occupancy"), month_adr.alias("adr"),
+        city_occ.alias("city_occupancy"), city_adr.alias("city_adr"),
+        (F.lit(100.0) * nonzero_ratio(month_occ, city_occ)).alias("occupancy_index"),
+        (F.lit(100.0) * nonzero_ratio(month_adr, city_adr)).alias("adr_index"),
+        "first_night",
+    )
+    return out.orderBy("city", F.asc_nulls_last("first_night")).drop("first_night")
+
+
 def kpis_by_city_platform_day_type(m: StarSchema) -> DataFrame:
     """Booking-weighted mean cell occupancy %, ADR and RevPAR per city, platform and day type.
 

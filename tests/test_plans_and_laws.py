@@ -111,3 +111,46 @@ def test_broadcast_only_below_the_size_limit(spark):
     assert "BroadcastExchange" in _plan(spark.range(1000).join(hinted, "id"))
     big = joins.broadcast_if_small(small, limit_bytes=1)
     assert big is small
+
+
+def test_guest_value_tiers_at_exact_boundaries(spark):
+    # made-up guests, placed exactly on the tier boundaries; the calendar ends 2025-06-30
+    d = data_folder("sf0.001")
+    m = load_star_schema_model(spark, d)
+    D = __import__("datetime").date
+
+    def booking(bid, check_in, status, realized, user):
+        return (bid, 1, D(2025, 3, 1), check_in, check_in, 1, "RT1", "others", None, status, realized, realized, user)
+
+    rows = [
+        booking("A1", D(2025, 5, 31), "Checked Out", 100, 1),     # 30 days: still active
+        booking("A2", D(2025, 5, 1), "CANCELLED", 0, 1),
+        booking("B1", D(2025, 5, 1), "Checked Out", 100, 2),      # 60 days: lapsing
+        booking("B2", D(2025, 5, 1), "Checked Out", 100, 2),      # 200 = the mean: medium
+        booking("C1", D(2025, 4, 30), "Checked Out", 400, 3),     # 61 days, 400 = twice the mean
+        booking("D1", D(2025, 6, 30), "No Show", 100, 4),
+        booking("N1", D(2025, 6, 30), "Checked Out", 10000, None),  # no guest id: not a guest
+    ]
+    bookings = spark.createDataFrame(rows, read_table(spark, d, "fact_bookings").schema)
+    m = star_schema_from_frames(bookings, m.inventory, m.hotels, m.calendar, m.rooms)
+    got = {r.user_id: (r.stays, r.days_since_last_check_in, r.recency_tier, r.frequency_tier, r.value_tier, r.segment)
+           for r in revenue.guest_value_segments(m).collect()}
+    assert got == {
+        1: (1, 30, "active", "one-time", "low", "new"),
+        2: (2, 60, "lapsing", "returning", "medium", "loyal"),
+        3: (1, 61, "dormant", "one-time", "high", "at risk"),
+        4: (1, 0, "active", "one-time", "low", "new"),
+    }
+
+
+def test_seasonality_indexes_average_to_100_per_city(spark):
+    rows = occupancy.city_seasonality_index(load_star_schema_model(spark, data_folder("sf0.01"))).collect()
+    assert rows
+    by_city = {}
+    for r in rows:
+        by_city.setdefault(r.city, []).append(r)
+    for city, months in by_city.items():
+        cap = sum(r.capacity for r in months)
+        sold = sum(r.rooms_sold for r in months)
+        assert math.isclose(sum(r.capacity * r.occupancy_index for r in months) / cap, 100.0, rel_tol=1e-9)
+        assert math.isclose(sum(r.rooms_sold * r.adr_index for r in months) / sold, 100.0, rel_tol=1e-9)
