@@ -146,6 +146,10 @@ def lead_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations.lead_time_histogram(model(spark, data_dir))
 
 
+def cancellation_lead_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellations.cancellation_lead_curve(model(spark, data_dir))
+
+
 def overbooking_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations.overbooking_headroom(model(spark, data_dir))
 
@@ -369,6 +373,7 @@ def report_jobs() -> dict:
         "platform_month_trend": cancellations.platform_month_trend,
         "lead_time_histogram": cancellations.lead_time_histogram,
         "overbooking_headroom": cancellations.overbooking_headroom,
+        "cancellation_lead_curve": cancellations.cancellation_lead_curve,
         "revenue_realization_by_room": revenue.revenue_realization_by_room,
         "leakage_by_lead_bucket": revenue.leakage_by_lead_bucket,
         "leakage_by_platform": revenue.leakage_by_platform,

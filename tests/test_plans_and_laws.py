@@ -154,3 +154,17 @@ def test_seasonality_indexes_average_to_100_per_city(spark):
         sold = sum(r.rooms_sold for r in months)
         assert math.isclose(sum(r.capacity * r.occupancy_index for r in months) / cap, 100.0, rel_tol=1e-9)
         assert math.isclose(sum(r.rooms_sold * r.adr_index for r in months) / sold, 100.0, rel_tol=1e-9)
+
+
+def test_lead_curve_reaches_every_booking_and_cancellation_of_a_city(spark):
+    rows = jobs.cancellation_lead_curve(spark, data_folder("odd")).collect()
+    assert rows
+    by_city = {}
+    for r in rows:
+        by_city.setdefault(r.city, []).append(r)
+    for city, leads in by_city.items():
+        earliest = min(leads, key=lambda r: r.lead_days)
+        assert earliest.bookings_at_or_beyond == sum(r.bookings for r in leads)
+        assert earliest.cancellations_at_or_beyond == sum(r.cancellations for r in leads)
+        if earliest.cancellations_at_or_beyond:
+            assert math.isclose(earliest.cancel_share_at_or_beyond, 100.0, rel_tol=1e-12)
