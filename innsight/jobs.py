@@ -264,6 +264,10 @@ def hotel_performance_quadrant(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotels.hotel_performance_quadrant(model(spark, data_dir))
 
 
+def property_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hotels.property_rating_trend(model(spark, data_dir))
+
+
 # ---- data quality ----------------------------------------------------------------------
 
 def booking_derivations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,6 +404,7 @@ def report_jobs() -> dict:
         "cancellation_savings": scenarios.cancellation_savings,
         "hotel_scorecard": hotels.hotel_scorecard,
         "hotel_performance_quadrant": hotels.hotel_performance_quadrant,
+        "property_rating_trend": hotels.property_rating_trend,
         "occupancy_forecast": forecast.occupancy_forecast,
     }
 
