@@ -80,13 +80,14 @@ def city_seasonality_index(m: StarSchema) -> DataFrame:
     Occupancy is rooms sold over capacity and ADR cell revenue over rooms sold, both ratios
     of sums. The index is 100 times the month's ratio over the city's ratio for all its
     nights, so 100 is an average month, 120 a month 20% above it: the basis for seasonal
-    price bands per city. Cells of hotels without a city are left out.
+    price bands per city. Cells of hotels without a city are left out; a hotel listed twice
+    under the same city counts once.
 
     The cells are summed to one row per city and month before the per-city totals are taken,
     so the window holds cities x months rows, never cells or bookings.
     """
-    c = attach_calendar(attach_hotels(cells(m), m.hotels, columns=("city",)), m.calendar)
-    c = c.where(F.col("city").isNotNull())
+    city_of = m.hotels.select("property_id", "city").where(F.col("city").isNotNull()).distinct()
+    c = attach_calendar(attach_hotels(cells(m), city_of, columns=("city",)), m.calendar)
     monthly = c.groupBy("city", F.col("mmm_yy").alias("month_label")).agg(
         F.sum("successful_bookings").alias("rooms_sold"),
         F.sum("capacity").alias("capacity"),
