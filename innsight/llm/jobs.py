@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import contamination, line_chunks, near_duplicates, packing, quality
+from innsight.llm import (contamination, licences, line_chunks, near_duplicates, packing, quality, sentence_spans, shards,
+                          toxicity, url_rules)
 from innsight.llm.tables import read
 
 
@@ -41,5 +42,40 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_tokenizer() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def repeated_sentence_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the sentence spans that an earlier document has."""
+    return sentence_spans.remove_repeated_spans(read(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, winning rule and verdict of every page's URL."""
+    rules = [url_rules.host_rule("block", "net", "/"), url_rules.host_rule("allow", "example.net", "/en/"),
+             url_rules.host_rule("block", "example.com", "/de/"), url_rules.host_rule("allow", "org", "/fr/")]
+    judged = url_rules.judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules + url_rules.UNWANTED)
+    by_host = ~F.col("rule").startswith("word:")
+    return judged.select("page_id", "host", "path", F.when(by_host, F.col("rule")).alias("rule"), "verdict",
+                         F.when(~by_host, F.substring("rule", 6, 100)).alias("unwanted_word"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that state a licence."""
+    return licences.licence_notices(read(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty shards of nearly equal bytes."""
+    return shards.balanced_shards(read(spark, data_dir, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    scores = toxicity.score(docs, toxicity.train(labelled))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

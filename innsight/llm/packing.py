@@ -21,6 +21,7 @@ from innsight.llm.tokens import PieceTokenizer
 from innsight.llm.words import mix, text_slices
 
 DIMENSIONS, BITS = 4, 12
+TEXT_AT_ONCE = 8 << 20  # bytes encoded together; more text has fewer distinct words a byte
 SPREAD = 4.0  # average directions are mostly shorter than 1 / SPREAD
 
 
@@ -48,9 +49,9 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def directions(vocabulary: int) -> np.ndarray:
-    """A random direction for each token id: DIMENSIONS values of -1 or 1."""
+    """A random direction for each token id: on each of DIMENSIONS axes -1 or 1."""
     hashed = mix(np.arange(1, vocabulary + 1, dtype=np.uint64))
-    return np.stack([((hashed >> np.uint64(k)) & np.uint64(1)).astype(np.float32) * 2 - 1 for k in range(DIMENSIONS)], axis=1)
+    return np.stack([((hashed >> np.uint64(k)) & np.uint64(1)).astype(np.int8) * 2 - 1 for k in range(DIMENSIONS)])
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_token: int = 0,
@@ -59,22 +60,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
     ``sequence_id``, ``offset`` in the sequence, and ``tokens``, the ids as little-endian unsigned 32-bit values.
 
     ``end_token`` follows every document, so a null or empty text is that token alone. ``tokenizer_path`` is
-    a file that all executors have.
+    a vocabulary file (see ``tokens``) that all executors have.
     """
     texts = docs.select(column(id_col).alias("id"), column(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = PieceTokenizer(tokenizer_path)
-        direction = directions(tokenizer.tokenizer.get_vocab_size())
+        direction = directions(tokenizer.size)
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column("text")):
+            for row, end, data, offsets in text_slices(batch.column("text"), TEXT_AT_ONCE):
                 ids, bounds = tokenizer.encode(data, offsets)
-                sums = np.zeros((len(ids) + 1, DIMENSIONS))
-                np.cumsum(direction[ids], axis=0, dtype=np.float64, out=sums[1:])
-                means = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, np.diff(bounds))[:, None]
+                sums = [np.concatenate(([0], np.cumsum(axis[ids], dtype=np.int64))) for axis in direction]
+                means = np.stack([x[bounds[1:]] - x[bounds[:-1]] for x in sums], axis=1) / np.maximum(1, np.diff(bounds))[:, None]
                 cells = np.clip((means * SPREAD + 1) * (1 << BITS - 1), 0, (1 << BITS) - 1).astype(np.int64)
-                small = ids.astype("<u2" if len(direction) <= 1 << 16 else "<u4")
+                small = ids.astype("<u2" if tokenizer.size <= 1 << 16 else "<u4")
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(row, end - row), pa.array(hilbert_keys(cells, BITS)),
                      pa.array([small[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),

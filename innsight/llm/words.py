@@ -60,16 +60,16 @@ class Words:
     sums: np.ndarray
 
     def prefixes(self, n_bytes: int) -> np.ndarray:
-        """Hashes of the first ``n_bytes`` bytes of the words that are longer; 0 for the others."""
+        """Hashes of the first ``n_bytes`` bytes of the words that have so many; 0 for the others."""
         cut = self.starts + n_bytes
-        longer = cut < self.ends
+        longer = cut <= self.ends
         cut = np.where(longer, cut, self.starts)
         found = mix((self.sums[cut] - self.sums[self.starts]) * _INVERSE_POWERS.first(len(self.sums))[self.starts]
                     + np.uint64(n_bytes))
         return np.where(longer, found, np.uint64(0))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a column of texts into (first row, end row, UTF-8 bytes, offsets); a null is an empty text."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
@@ -79,12 +79,24 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         end = min(end, row + SLICE_TEXTS)
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 
 
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Polynomial sums up to every position, from which ``run_hashes`` takes the hash of any run."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _POWERS.first(len(values)), out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs from ``starts`` to ``ends``, the same wherever a run stands."""
+    return mix((sums[ends] - sums[starts]) * _INVERSE_POWERS.first(len(sums))[starts])
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     lowered = _WORD_BYTES[data]
     inside = np.concatenate(([False], lowered > 0, [False]))
@@ -92,10 +104,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     first_byte[offsets] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first_byte[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | first_byte[1:])) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(lowered * _POWERS.first(len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _INVERSE_POWERS.first(len(sums))[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, sums)
+    sums = prefix_sums(lowered)
+    return Words(run_hashes(sums, starts, ends), np.searchsorted(starts, offsets), starts, ends, sums)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
