@@ -7,10 +7,9 @@
 2. Equal texts are folded into one representative.
 3. Representatives that agree in a whole band of positions share a bucket. In each bucket the most
    central member (the one whose other buckets are fullest: in a family of edited copies, the
-   original) is compared with the others. It then leaves the bucket, and members that are in one
-   class need no more comparison, so a family of n copies costs about n comparisons instead of n^2.
-   Rounds with more and more members compared follow until no bucket has anything left to compare:
-   any two texts of a bucket end in one class or have been compared.
+   original) is compared with the others, so a family of n copies costs n comparisons and not n^2.
+   It then leaves the bucket. While members of several classes are left there, another one leads,
+   until a round over all buckets finds no new link.
 4. A link is a pair whose sets of shingles have the given Jaccard similarity, computed exactly.
    Classes are the connected components of the links.
 """
@@ -126,28 +125,25 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         with_b = with_a.join(shingled.select(F.col("id").alias("y"), F.col("shingles").alias("b")), "y")
         return with_b.mapInArrow(alike, f"x {id_type}, y {id_type}")
 
-    links, leaders_per_bucket = stored(members.select(F.col("id").alias("x"), F.col("id").alias("y")).limit(0), "links"), 1
+    links = stored(members.select(F.col("id").alias("x"), F.col("id").alias("y")).limit(0), "links")
     classes = links.select(F.col("x").alias("id"), F.col("y").alias("component"))
-    members = members.withColumn("class", F.col("id"))
-    while not members.isEmpty():
-        # Leaders: the most central member of each part of a bucket; parts double their number twice a round.
-        part = F.pmod(F.xxhash64("id", F.lit(leaders_per_bucket)), F.lit(leaders_per_bucket))
-        leaders = (members.groupBy("band", "hash", part.alias("part"))
-                   .agg(F.max(F.struct("central", "id", "class")).alias("lead"))
+    members = members.withColumn("class", F.col("id")).withColumn("main", F.lit(None).cast(id_type))
+    while True:
+        # Later leaders come from outside the bucket's main class, since links within a class add nothing.
+        outside = F.coalesce(F.col("class") != F.col("main"), F.lit(False))
+        leaders = (members.groupBy("band", "hash").agg(F.max(F.struct(outside, "central", "id", "class")).alias("lead"))
                    .select("band", "hash", F.col("lead.id").alias("leader"), F.col("lead.class").alias("leader_class")))
-        pairs = (members.join(leaders, ["band", "hash"]).where("class != leader_class")
-                 .select(F.least("id", "leader").alias("x"), F.greatest("id", "leader").alias("y")).distinct())
-        found = stored(verified(pairs), "links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            classes = connected_components(links, "x", "y")
-        rest = (members.join(leaders, (members["id"] == leaders["leader"]) & (members["band"] == leaders["band"])
-                             & (members["hash"] == leaders["hash"]), "left_anti")
-                .drop("class").join(classes, "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component"))
-        rest = stored(rest, "members")
-        open_buckets = rest.groupBy("band", "hash").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
-        members = stored(rest.join(open_buckets.select("band", "hash"), ["band", "hash"], "left_semi"), "members")
-        leaders_per_bucket *= 4
+        led = stored(members.join(leaders, ["band", "hash"]), "led")
+        pairs = led.where("class != leader_class").select(F.least("id", "leader").alias("x"), F.greatest("id", "leader").alias("y"))
+        found = stored(verified(pairs.distinct()), "links")
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        classes = connected_components(links, "x", "y")
+        rest = stored(led.where("id != leader").select("band", "hash", "id", "central").join(classes, "id", "left")
+                      .withColumn("class", F.coalesce("component", "id")).drop("component"), "members")
+        several = rest.groupBy("band", "hash").agg(F.min("class").alias("main"), F.max("class").alias("b")).where("main != b")
+        members = rest.join(several.drop("b"), ["band", "hash"])
     return (copies.join(classes.withColumnRenamed("id", "first"), "first", "left")
             .groupBy("id").agg(F.min(F.coalesce("component", "first")).alias("class_id"))
             .withColumnRenamed("id", id_col))
