@@ -36,12 +36,12 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     empty. Null texts stay null. Chunks of one line or of blank lines are never removed. Rows that share
     an id count as one document and keep all chunks that each of them has first; ids must not be null.
     """
-    lines = F.split(column(text_col), "\n")
-    cut = docs.select(column(id_col).alias("id"), lines.alias("lines")).select("id", "lines", _chunks(F.col("lines")).alias("chunks"))
-    single = cut.select("id", "lines", F.posexplode("chunks").alias("k", "chunk")).where("chunk.size > 1")
-    chunk_text = F.array_join(F.slice("lines", F.col("chunk.from") + 1, F.col("chunk.size")), "\n")
-    placed = single.select(F.struct("id", "k").alias("at"), F.col("chunk.size").alias("size"), chunk_text.alias("chunk"))
-    placed = placed.where(F.btrim("chunk", F.lit(" \t\r\n")) != "").withColumn("hash", F.xxhash64("chunk"))
+    chunks = let(F.split(column(text_col), "\n"), lambda lines: F.transform(_chunks(lines), lambda chunk, k: F.struct(
+        k.alias("k"), chunk["size"].alias("size"), F.array_join(F.slice(lines, chunk["from"] + 1, chunk["size"]), "\n").alias("chunk"))))
+    # Only chunks that count are exploded, without the rest of their text.
+    several = F.filter(chunks, lambda c: (c["size"] > 1) & (F.btrim(c["chunk"], F.lit(" \t\r\n")) != ""))
+    placed = (docs.select(column(id_col).alias("id"), F.explode(several).alias("c"))
+              .select(F.struct("id", "c.k").alias("at"), "c.size", "c.chunk").withColumn("hash", F.xxhash64("chunk")))
 
     firsts = (placed.groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"))
     copies = stored(placed.join(firsts, "hash"), "repeated-chunks")
@@ -55,7 +55,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return F.array_join(F.flatten(F.transform(kept, lambda c: F.slice(lines, c["from"] + 1, c["size"]))), "\n")
 
     rows = docs.select(column(id_col).alias("id"), whole_row(docs).alias("row")).join(gone, "id", "left")
-    text = column(f"row").getField(text_col)
+    text = F.col("row").getField(text_col)
     shorter = F.when(F.col("gone").isNull(), text).otherwise(let(F.split(text, "\n"), lambda x: without(x, F.col("gone"))))
     return (rows.select("row", shorter.alias("text"), F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"))
             .select(*[F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_lines"],
