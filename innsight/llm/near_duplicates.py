@@ -10,7 +10,7 @@
    original) is compared with the others, so a family of n copies costs n comparisons and not n^2.
    It then leaves the bucket. While members of several classes are left there, another one leads,
    until a round over all buckets finds no new link.
-4. A link is a pair whose sets of shingles have the given Jaccard similarity, computed exactly.
+4. A link is a pair whose sets of shingles, as 32-bit hashes, have the given Jaccard similarity.
    Classes are the connected components of the links.
 """
 
@@ -101,7 +101,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             for row, end, data, offsets in text_slices(batch.column("text")):
                 runs, text = shingles(hash_words(data, offsets), shingle_words)
                 cuts = np.searchsorted(text, np.arange(end - row + 1))
-                found += [np.unique(runs[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+                found += [np.unique(runs[a:b] >> np.uint64(32)).astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
 
     shingled = stored(texts.join(central.select("id"), "id", "left_semi").mapInArrow(sets, f"id {id_type}, shingles binary"), "shingles")
@@ -110,7 +110,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("a"), batch.column("b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
                 most = min(len(a), len(b))
                 if most < similarity * max(len(a), len(b)):
                     keep.append(False)
@@ -126,6 +126,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return with_b.mapInArrow(alike, f"x {id_type}, y {id_type}")
 
     links = stored(members.select(F.col("id").alias("x"), F.col("id").alias("y")).limit(0), "links")
+    compared = links
     classes = links.select(F.col("x").alias("id"), F.col("y").alias("component"))
     members = members.withColumn("class", F.col("id")).withColumn("main", F.lit(None).cast(id_type))
     while True:
@@ -135,7 +136,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                    .select("band", "hash", F.col("lead.id").alias("leader"), F.col("lead.class").alias("leader_class")))
         led = stored(members.join(leaders, ["band", "hash"]), "led")
         pairs = led.where("class != leader_class").select(F.least("id", "leader").alias("x"), F.greatest("id", "leader").alias("y"))
-        found = stored(verified(pairs.distinct()), "links")
+        new = stored(pairs.distinct().join(compared, ["x", "y"], "left_anti"), "pairs")
+        compared = compared.unionByName(new)
+        found = stored(verified(new), "links")
         if found.isEmpty():
             break
         links = links.unionByName(found)
