@@ -76,6 +76,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")), "doc_id")
-    scores = toxicity.score(docs, toxicity.train(labelled))
+    known = labels.where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity.score(docs, toxicity.train(docs, known))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

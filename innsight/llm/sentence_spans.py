@@ -51,6 +51,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with repeated spans removed from the text, and ``removed_bytes``, their UTF-8 length.
 
     A text that repeats nothing stays as it is, byte for byte; null texts stay null. Ids must not be null.
+    Of a repeated passage less than MIN_BYTES may stay at its end, too short for a span of its own.
     """
     texts = docs.select(column(id_col).alias("id"), column(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()

@@ -92,12 +92,19 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
     return FactorizationMachine(slots, float(state[0][0]), state[1], state[2])
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> FactorizationMachine:
-    """Fit to at most MAX_TRAINING_ROWS texts of each class, chosen by a hash of the text."""
-    rows = labelled.select(column(text_col).alias("text"), column(label_col).cast("int").alias("label")).dropna()
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "label") -> FactorizationMachine:
+    """Fit to about MAX_TRAINING_ROWS texts of each class at most, chosen by a hash of the id.
+
+    Labels without an id or a value are left out, as are ids that ``docs`` doesn't have.
+    """
+    rows = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label")).dropna()
     counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     share = F.when(F.col("label") == 1, MAX_TRAINING_ROWS / max(1, counts.get(1, 0))).otherwise(MAX_TRAINING_ROWS / max(1, counts.get(0, 0)))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
+    # The sample is bounded, so it goes to the texts and not the texts to it.
+    chosen = (docs.select(column(id_col).alias("id"), F.coalesce(column(text_col), F.lit("")).alias("text"))
+              .join(F.broadcast(sample), "id").select("text", "label"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
