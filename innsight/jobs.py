@@ -135,7 +135,14 @@ def cancellation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancellation_city_platform_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cancellations.cancellation_city_platform_pivot(model(spark, data_dir))
+    """Runs in a session of its own that tells column names apart by case, so that the result,
+    which has a column for every spelling of a platform, can be written."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return cancellations.cancellation_city_platform_pivot(model(session, data_dir))
 
 
 def platform_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
