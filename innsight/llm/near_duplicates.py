@@ -92,7 +92,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
               .select("id", F.posexplode("bands").alias("band", "hash")).distinct())
     sizes = banded.groupBy("band", "hash").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(banded.join(sizes, ["band", "hash"]), "buckets")
-    central = shared.groupBy("id").agg(F.sum("size").alias("central"))
+    central = stored(shared.groupBy("id").agg(F.sum("size").alias("central")), "central")
     members = stored(shared.drop("size").join(central, "id"), "members")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +121,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        with_a = pairs.join(shingled.select(F.col("id").alias("x"), F.col("shingles").alias("a")), "x")
-        with_b = with_a.join(shingled.select(F.col("id").alias("y"), F.col("shingles").alias("b")), "y")
+        # Late rounds compare few texts: only their shingles are shuffled.
+        ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
+        some = shingled.join(ids, "id", "left_semi")
+        with_a = pairs.join(some.select(F.col("id").alias("x"), F.col("shingles").alias("a")), "x")
+        with_b = with_a.join(some.select(F.col("id").alias("y"), F.col("shingles").alias("b")), "y")
         return with_b.mapInArrow(alike, f"x {id_type}, y {id_type}")
 
     links = stored(members.select(F.col("id").alias("x"), F.col("id").alias("y")).limit(0), "links")
