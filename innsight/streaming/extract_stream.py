@@ -61,9 +61,14 @@ def latest_totals(spark: SparkSession, sink_path: str, keys: list[str], values:
     return best.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def _deduplicated(lines: DataFrame, lateness: str) -> DataFrame:
-    """Drop re-sent copies of a line (same file and line number) arriving within ``lateness``."""
-    return lines.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(LINE_KEY)
+def _deduplicated(lines: DataFrame) -> DataFrame:
+    """Drop re-sent copies of a line (same file and line number), whenever they arrive.
+
+    There is no watermark: files may come in any order after a backfill, and a watermark would
+    drop every line behind it. The stream's state holds one key per line, spread over the
+    shuffle partitions; with the RocksDB state store it lies on disk.
+    """
+    return lines.dropDuplicates(LINE_KEY)
 
 
 HOURLY_KEYS = ["window_start", "booking_platform"]
@@ -71,14 +76,13 @@ HOURLY_VALUES = ["lines", "cancelled_lines"]
 
 
 def hourly_platform_counts(spark: SparkSession, extract_path: str, sink_path: str, checkpoint_path: str,
-                           lateness: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines and cancelled lines per hour of receipt and platform, tolerating late lines.
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines and cancelled lines per hour of receipt and platform.
 
-    Hour windows are keyed by event time (received_at); a line up to ``lateness`` behind the
-    newest line seen still lands in its own window, and window state older than that is
-    dropped, so state stays bounded however long the stream runs.
+    Hour windows are keyed by event time (received_at); a line counts in its own window
+    however late it arrives. State per window is one row per platform.
     """
-    lines = _deduplicated(read_extract_stream(spark, extract_path, max_files_per_trigger), lateness)
+    lines = _deduplicated(read_extract_stream(spark, extract_path, max_files_per_trigger))
     platform = F.trim("booking_platform")
     counts = lines.groupBy(F.window("received_at", "1 hour").alias("w"), platform.alias("booking_platform")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -94,9 +98,9 @@ KPI_VALUES = ["lines", "cancelled_lines", "realized_revenue"]
 
 
 def extract_kpis(spark: SparkSession, extract_path: str, sink_path: str, checkpoint_path: str,
-                 lateness: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running lines, cancellations and realized revenue per check-in date and platform."""
-    lines = _deduplicated(read_extract_stream(spark, extract_path, max_files_per_trigger), lateness)
+    lines = _deduplicated(read_extract_stream(spark, extract_path, max_files_per_trigger))
     valid = parse_extract(lines).where("valid")
     totals = valid.groupBy(*KPI_KEYS).agg(
         F.count(F.lit(1)).alias("lines"),
