@@ -124,10 +124,9 @@ def kpis_by_city_platform_day_type(m: StarSchema) -> DataFrame:
     realized revenue per cell and platform, from which the cell revenue is derived, so the
     bookings are scanned and shuffled once.
 
-    The means are exact and independent of summation order: each cell ratio is taken in
-    millionths (halves away from zero), weighted and summed in decimal, and the mean is
-    rounded to hundredths in integer arithmetic. A mean on a half-way point therefore rounds
-    the same way however the rows are partitioned.
+    The means are independent of summation order: each cell ratio is taken to 12 places,
+    weighted and summed in decimal. The mean is taken to 9 places, which removes what the
+    ratios' last places leave of a half-way point, and then to 2, halves away from zero.
     """
     per_platform = m.bookings.groupBy(*CELL, "booking_platform").agg(
         F.count(F.lit(1)).alias("n"), F.sum("revenue_realized").alias("rev"))
@@ -139,9 +138,9 @@ def kpis_by_city_platform_day_type(m: StarSchema) -> DataFrame:
         base = cell_kpis_from_revenue(m.inventory, revenue)
     c = base.select(
         *CELL,
-        half_away_quotient(F.col("successful_bookings").cast("long") * 100, "capacity", 6).alias("occ_pct"),
-        half_away_quotient("realized_rev", "successful_bookings", 6).alias("adr"),
-        half_away_quotient("realized_rev", "capacity", 6).alias("revpar"),
+        half_away_quotient(F.col("successful_bookings").cast("long") * 100, "capacity", 12).alias("occ_pct"),
+        half_away_quotient("realized_rev", "successful_bookings", 12).alias("adr"),
+        half_away_quotient("realized_rev", "capacity", 12).alias("revpar"),
     )
     j = per_platform.join(c, CELL, "inner")
     j = attach_calendar(attach_hotels(j, m.hotels, columns=("city",)), m.calendar)
@@ -149,7 +148,8 @@ def kpis_by_city_platform_day_type(m: StarSchema) -> DataFrame:
     def weighted(x: str):
         total = F.sum(F.col(x) * F.col("n"))
         weight = F.sum(F.when(F.col(x).isNotNull(), F.col("n")))
-        return hundredths_to_double(half_away_quotient(total, weight * F.lit(10 ** 4), 0))
+        billionths = half_away_quotient(total, weight * F.lit(10 ** 3), 0)
+        return hundredths_to_double(half_away_quotient(billionths, F.lit(10 ** 7), 0))
 
     out = j.groupBy("city", "booking_platform", "day_type").agg(
         weighted("occ_pct").alias("avg_occupancy_percent"),

@@ -4,8 +4,10 @@ exact counts or held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +17,7 @@ from compare import duckdb_rows
 from conftest import data_folder
 from innsight import jobs
 from innsight.plans import risk
-from innsight.plans.forecast import forecast_occupancy
+from innsight.plans.forecast import forecast_occupancy, weekly_occupancy
 from innsight.sources.model import load_star_schema_model
 
 
@@ -90,7 +92,7 @@ def test_occupancy_forecast_shape_and_range(spark):
         assert r.week_start > r.last_observed_week
         by_series[(r.property_id, r.room_category)].append(r.horizon)
     assert all(sorted(h) == [1, 2, 3, 4] for h in by_series.values())
-    # a series that is flat in its recent weeks is forecast flat
+    # a flat series is forecast flat
     flat = spark.createDataFrame(
         [(1, "RT1", f"2025-03-{d:02d}", 5, 10) for d in (3, 10, 17, 24, 31)],
         "property_id long, property_key string, week_start string, sold long, capacity long")
@@ -119,3 +121,48 @@ def test_cancellation_model_ranks_and_calibrates_held_out_rows(spark):
     for _, group in scored.groupby("booking_platform"):
         if len(group) >= 1000:
             assert abs(group["p"].mean() - group["label"].mean()) <= 0.05
+
+
+def test_forecasts_start_after_the_last_full_week_and_beat_the_recent_mean(spark):
+    m = jobs.model(spark, data_folder("sf0.01"))
+    weekly = weekly_occupancy(m).cache()
+    last = weekly.agg(F.max("week_start")).first()[0]
+    assert last == datetime.date(2025, 6, 23)  # the data ends on Monday 30 June
+    assert {r[0] for r in jobs.occupancy_forecast(spark, data_folder("sf0.01")).where("horizon = 1").select("week_start").collect()} == {
+        datetime.date(2025, 6, 30)}
+    past = weekly.where(F.col("week_start") <= F.lit(last - datetime.timedelta(weeks=4)))
+    recent = past.where(F.col("week_start") > F.lit(last - datetime.timedelta(weeks=12))).groupBy("property_id", "room_category").agg(
+        F.avg("occupancy").alias("recent"))
+    keys = ["property_id", "room_category"]
+    error, baseline = (weekly.join(forecast_occupancy(past), [*keys, "week_start"]).join(recent, keys)
+                       .agg(F.avg(F.abs(F.col("forecast_occupancy") - F.col("occupancy"))),
+                            F.avg(F.abs(F.col("recent") - F.col("occupancy")))).first())
+    assert error <= baseline, (error, baseline)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_booking_weighted_means_equal_exact_fractions(spark, folder):
+    _, cells = duckdb_rows(data_folder(folder), """
+        WITH b AS (SELECT property_id, check_in_date, rtrim(room_category) AS room, rtrim(booking_platform) AS platform,
+                          revenue_realized AS rev FROM fact_bookings),
+        r AS (SELECT property_id, check_in_date, room, sum(rev) AS rev FROM b GROUP BY ALL)
+        SELECT rtrim(h.city), b.platform, d.day_type, i.successful_bookings, i.capacity, coalesce(r.rev, 0)::BIGINT, count(*)
+        FROM b JOIN r USING (property_id, check_in_date, room)
+        JOIN fact_aggregated_bookings i ON i.property_id = b.property_id AND i.check_in_date = b.check_in_date
+                                       AND rtrim(i.room_category) = b.room
+        JOIN dim_hotels h ON h.property_id = b.property_id JOIN dim_date d ON d.date = b.check_in_date
+        GROUP BY ALL""")
+    sums = defaultdict(lambda: [[Fraction(0), 0] for _ in range(3)])
+    # One addition per distinct denominator keeps the fractions small.
+    parts = defaultdict(int)
+    for city, platform, day_type, sold, capacity, revenue, n in cells:
+        for k, (top, bottom) in enumerate(((100 * (sold or 0), capacity if sold is not None else None), (revenue, sold), (revenue, capacity))):
+            if bottom and bottom > 0:
+                parts[(city, platform, day_type), k, bottom] += top * n
+                sums[city, platform, day_type][k][1] += n
+    for (key, k, bottom), top in parts.items():
+        sums[key][k][0] += Fraction(top, bottom)
+    want = {key: tuple(math.floor(total / n * 100 + Fraction(1, 2)) / 100 if n else None for total, n in values)
+            for key, values in sums.items()}
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.kpis_by_city_platform_day_type(spark, data_folder(folder)).collect()}
+    assert {k: (found.get(k), v) for k, v in want.items() if found.get(k) != v} == {}
