@@ -431,6 +431,10 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         path = f"{version}/{name}"
         fn(shared).write.mode("errorifexists").parquet(path)
         written.append((name, path, spark.read.parquet(path).count()))
+    pivot = cancellation_city_platform_pivot(spark, data_dir)
+    path = f"{version}/cancellation_city_platform_pivot"
+    pivot.write.mode("errorifexists").parquet(path)
+    written.append(("cancellation_city_platform_pivot", path, pivot.sparkSession.read.parquet(path).count()))
     summary = spark.createDataFrame(written, "report string, path string, rows long")
     summary.coalesce(1).write.parquet(f"{version}/_refresh_summary")
     return spark.read.parquet(f"{version}/_refresh_summary")
@@ -453,10 +457,15 @@ def ingest_booking_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_booking_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge delivered lines into the bookings table and publish it as a new version."""
+    """Merge all lines delivered so far into the bookings table and publish it as a new version.
+
+    Staging keeps the lines of earlier deliveries, so each merge builds on them even when their
+    files are gone.
+    """
     p = _extract_paths(spark, data_dir)
     parsed = ingest_extract(spark, read_table(spark, data_dir, EXTRACT), p["staging"], p["quarantine"])
-    merged = upsert_bookings(read_table(spark, data_dir, BOOKINGS), parsed.where("valid").drop("valid"))
+    staged = spark.read.schema(parsed.schema).parquet(p["staging"])
+    merged = upsert_bookings(read_table(spark, data_dir, BOOKINGS), staged)
     path = write_version(merged, p["bookings"])
     return spark.read.parquet(path)
 

@@ -10,8 +10,8 @@ concurrent run therefore never exposes a half-written table, and nothing is dele
 from __future__ import annotations
 
 import hashlib
-import time
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +52,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def new_version_path(table_dir: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
     return f"{table_dir.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
 
 

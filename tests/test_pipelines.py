@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import duckdb_rows, mismatches
@@ -80,9 +82,33 @@ def test_upsert_job_publishes_a_new_version_each_run(spark):
     assert mismatches(_rows(a), _rows(b)) == []
 
 
+def test_a_second_delivery_builds_on_the_first(spark, scratch, tiny_dir):
+    """The first delivery's file is gone by the time the second one is merged."""
+    folder = f"{scratch}/deliveries"
+    shutil.copytree(tiny_dir, folder)
+    lines = pq.read_table(f"{tiny_dir}/booking_extract.parquet").sort_by([("source_file", "ascending"), ("line_no", "ascending")])
+    half = lines.num_rows // 2
+    for part in (lines.slice(0, half), lines.slice(half)):
+        pq.write_table(part, f"{folder}/booking_extract.parquet")
+        spark.catalog.clearCache()
+        merged = jobs.upsert_booking_extract(spark, folder)
+    _, want = duckdb_rows(tiny_dir, oracle_queries()["upsert_booking_extract"])
+    assert mismatches(_rows(merged), want) == []
+
+
+def test_ingest_recovers_from_a_first_run_that_left_empty_folders(spark, scratch, tiny_dir):
+    staging, quarantine = f"{scratch}/failed/staging", f"{scratch}/failed/quarantine"
+    os.makedirs(staging)
+    os.makedirs(quarantine)
+    raw = read_table(spark, tiny_dir, "booking_extract")
+    ingest_extract(spark, raw, staging, quarantine)
+    assert (spark.read.parquet(staging).count() + spark.read.parquet(quarantine).count()
+            == raw.select("source_file", "line_no").distinct().count())
+
+
 def test_report_refresh_writes_every_report(spark, tiny_dir):
     summary = {r.report: r for r in jobs.report_refresh(spark, tiny_dir).collect()}
-    assert set(summary) == {"cell_kpis", *jobs.report_jobs()}
+    assert set(summary) == {"cell_kpis", "cancellation_city_platform_pivot", *jobs.report_jobs()}
     for r in summary.values():
         assert os.path.exists(os.path.join(r.path.removeprefix("file:"), "_SUCCESS"))
     sql = oracle_queries()
