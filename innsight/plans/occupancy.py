@@ -184,8 +184,8 @@ def occupancy_by_room_class(m: StarSchema) -> DataFrame:
 def weekly_kpi_trend(m: StarSchema) -> DataFrame:
     """Weekly revenue and mean cell KPIs with the change in revenue on the previous week.
 
-    The previous week is found by a join on week_start - 7 days over the (tiny) weekly
-    table, so a missing week gives NULL rather than comparing with an older one.
+    The window runs over one row per week. After a missing week the change is NULL rather than
+    a comparison with an older one.
     """
     weekly = cells(m).groupBy(week_start("check_in_date").alias("week_start")).agg(
         F.sum("realized_rev").alias("revenue"),
@@ -193,8 +193,9 @@ def weekly_kpi_trend(m: StarSchema) -> DataFrame:
         F.avg("adr").alias("avg_adr"),
         F.avg("revpar").alias("avg_revpar"),
     )
-    prev = weekly.select(F.date_add("week_start", 7).alias("week_start"), F.col("revenue").alias("prev_revenue"))
-    out = weekly.join(prev, "week_start", "left").withColumn(
+    by_week = Window.orderBy("week_start")
+    follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    out = weekly.withColumn("prev_revenue", F.when(follows, F.lag("revenue").over(by_week))).withColumn(
         "revenue_change_pct",
         F.lit(100.0) * nonzero_ratio(F.col("revenue") - F.col("prev_revenue"), "prev_revenue"),
     )
