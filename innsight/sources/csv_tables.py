@@ -18,6 +18,11 @@ from innsight.sources.model import StarSchema, conform
 from innsight.sources.schema import BOOKINGS, CALENDAR, HOTELS, INVENTORY, ROOMS, SCHEMAS
 
 
+# Marks that exports write for a missing value; case matters.
+MISSING_MARKS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                 "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
 def csv_path(folder: str, name: str) -> str:
     """Location of one exported table: ``<folder>/<name>.csv`` (a file or a folder of parts)."""
     return f"{folder.rstrip('/')}/{name}.csv"
@@ -31,7 +36,8 @@ def _typed(name: str, type_name: str, date_formats: list[str] | None):
         return parse_integer_token(t, type_name)
     if type_name.startswith("decimal"):
         return parse_decimal_token(t, type_name)
-    return F.col(name)
+    text = F.rtrim(F.col(name))
+    return F.when(~text.isin(*MISSING_MARKS), text)
 
 
 def read_csv_table(spark: SparkSession, folder: str, name: str,

@@ -43,3 +43,12 @@ def test_reports_agree_across_sources(spark, csv_dir, tiny_dir, report):
     a = [tuple(r) for r in fn(load_star_schema_csv(spark, csv_dir)).collect()]
     b = [tuple(r) for r in fn(load_star_schema_model(spark, tiny_dir)).collect()]
     assert mismatches(a, b) == []
+
+
+def test_missing_marks_in_text_are_null_and_other_text_stays(spark, scratch):
+    folder = f"{scratch}/marks"
+    os.makedirs(folder)
+    with open(f"{folder}/dim_hotels.csv", "w") as f:
+        f.write("property_id,property_name,category,city\n1,NA,None ,Delhi  \n2,Nan,  Luxury,null\n")
+    rows = read_csv_table(spark, folder, "dim_hotels").orderBy("property_id").select("property_name", "category", "city").collect()
+    assert [tuple(r) for r in rows] == [(None, None, "Delhi"), ("Nan", "  Luxury", None)]
