@@ -11,11 +11,13 @@ from innsight.llm.tables import column, stored
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``id`` and ``component`` (its smallest id) of every node that has an edge.
 
+    ``edges`` is read again in each round, so pass a stored table.
+
     Each round gives a node the smallest label around it and then that label's own label, so labels
     cross long chains in few rounds. A node with very many edges only meets combinable minima and joins.
     """
     both = edges.select(column(a).alias("id"), column(b).alias("other"))
-    both = stored(both.unionByName(both.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct(), "edges")
+    both = both.unionByName(both.select(F.col("other").alias("id"), F.col("id").alias("other")))
     labels = stored(both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")), "labels")
     while True:
         around = (both.join(labels.withColumnRenamed("id", "other"), "other")

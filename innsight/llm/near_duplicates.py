@@ -118,7 +118,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 both = np.sort(np.concatenate((a, b)), kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(common >= similarity * (len(a) + len(b) - common) - 1e-9)
-            yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["x", "y", "class", "leader_class"]).filter(pa.array(keep, pa.bool_()))
 
     def verified(pairs: DataFrame) -> DataFrame:
         # Late rounds compare few texts: only their shingles are shuffled.
@@ -126,33 +126,38 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         some = shingled.join(ids, "id", "left_semi")
         with_a = pairs.join(some.select(F.col("id").alias("x"), F.col("shingles").alias("a")), "x")
         with_b = with_a.join(some.select(F.col("id").alias("y"), F.col("shingles").alias("b")), "y")
-        return with_b.mapInArrow(alike, f"x {id_type}, y {id_type}")
+        return with_b.mapInArrow(alike, f"x {id_type}, y {id_type}, class {id_type}, leader_class {id_type}")
 
-    links = stored(members.select(F.col("id").alias("x"), F.col("id").alias("y")).limit(0), "links")
-    compared = links
-    classes = links.select(F.col("x").alias("id"), F.col("y").alias("component"))
     members = members.withColumn("class", F.col("id")).withColumn("main", F.lit(None).cast(id_type))
+    compared, merges = None, []
     while True:
         # Later leaders come from outside the bucket's main class, since links within a class add nothing.
         outside = F.coalesce(F.col("class") != F.col("main"), F.lit(False))
         leaders = (members.groupBy("band", "hash").agg(F.max(F.struct(outside, "central", "id", "class")).alias("lead"))
                    .select("band", "hash", F.col("lead.id").alias("leader"), F.col("lead.class").alias("leader_class")))
         led = stored(members.join(leaders, ["band", "hash"]), "led")
-        pairs = led.where("class != leader_class").select(F.least("id", "leader").alias("x"), F.greatest("id", "leader").alias("y"))
-        new = stored(pairs.distinct().join(compared, ["x", "y"], "left_anti"), "pairs")
-        compared = compared.unionByName(new)
+        pairs = (led.where("class != leader_class")
+                 .select(F.least("id", "leader").alias("x"), F.greatest("id", "leader").alias("y"), "class", "leader_class")
+                 .dropDuplicates(["x", "y"]))
+        new = stored(pairs.join(compared, ["x", "y"], "left_anti") if compared else pairs, "pairs")
+        compared = compared.unionByName(new.select("x", "y")) if compared else new.select("x", "y")
         found = stored(verified(new), "links")
         if found.isEmpty():
             break
-        links = links.unionByName(found)
-        classes = connected_components(links, "x", "y")
-        rest = stored(led.where("id != leader").select("band", "hash", "id", "central").join(classes, "id", "left")
-                      .withColumn("class", F.coalesce("component", "id")).drop("component"), "members")
+        # Only classes that a new link joins are looked at: a graph that shrinks from round to round.
+        merges.append(connected_components(found, "class", "leader_class").withColumnRenamed("id", "class"))
+        rest = stored(merged(led.where("id != leader").select("band", "hash", "id", "central", "class"), merges[-1]), "members")
         several = rest.groupBy("band", "hash").agg(F.min("class").alias("main"), F.max("class").alias("b")).where("main != b")
         members = rest.join(several.drop("b"), ["band", "hash"])
-    return (copies.join(classes.withColumnRenamed("id", "first"), "first", "left")
-            .groupBy("id").agg(F.min(F.coalesce("component", "first")).alias("class_id"))
-            .withColumnRenamed("id", id_col))
+    classes = firsts.select("first", F.col("first").alias("class")).distinct()
+    for merge in merges:
+        classes = merged(classes, merge)
+    return copies.join(classes, "first").groupBy("id").agg(F.min("class").alias("class_id")).withColumnRenamed("id", id_col)
+
+
+def merged(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    """``rows`` with each ``class`` replaced by the ``component`` that ``merge`` has for it, if any."""
+    return rows.join(merge, "class", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
 
 
 def one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
