@@ -145,13 +145,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         if found.isEmpty():
             break
         # Only classes that a new link joins are looked at: a graph that shrinks from round to round.
-        merges.append(connected_components(found, "class", "leader_class").withColumnRenamed("id", "class"))
+        merges.append(connected_components(found, "class", "leader_class").withColumnRenamed("id", "class").where("class != component"))
         rest = stored(merged(led.where("id != leader").select("band", "hash", "id", "central", "class"), merges[-1]), "members")
         several = rest.groupBy("band", "hash").agg(F.min("class").alias("main"), F.max("class").alias("b")).where("main != b")
         members = rest.join(several.drop("b"), ["band", "hash"])
+    # A class that one merge replaces is in no later merge, so all merges fold into one small table, last first.
+    last = None
+    for merge in reversed(merges):
+        last = merge if last is None else last.unionByName(
+            merged(merge.select(F.col("class").alias("old"), F.col("component").alias("class")), last)
+            .select(F.col("old").alias("class"), F.col("class").alias("component")))
     classes = firsts.select("first", F.col("first").alias("class")).distinct()
-    for merge in merges:
-        classes = merged(classes, merge)
+    classes = merged(classes, last) if last else classes
     return copies.join(classes, "first").groupBy("id").agg(F.min("class").alias("class_id")).withColumnRenamed("id", id_col)
 
 
