@@ -96,6 +96,14 @@ def hotel_occupancy_rank_in_city(spark: SparkSession, data_dir: str) -> DataFram
     return occupancy.hotel_occupancy_rank_in_city(model(spark, data_dir))
 
 
+def unusual_occupancy_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.unusual_occupancy_nights(model(spark, data_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_change_drivers(model(spark, data_dir))
+
+
 def occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.occupancy_forecast(model(spark, data_dir))
 

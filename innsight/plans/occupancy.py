@@ -308,3 +308,22 @@ def hotel_occupancy_rank_in_city(m: StarSchema) -> DataFrame:
     return j.select("city", "property_id", "occupancy", F.rank().over(w).cast("int").alias("city_rank")).orderBy(
         "city", "city_rank", "property_id"
     )
+
+
+def unusual_occupancy_nights(m: StarSchema, spreads: float = 4.5) -> DataFrame:
+    """Every hotel night's occupancy against the hotel's median for that weekday.
+
+    A night is unusual if it is further from the median than ``spreads`` times the median distance.
+    Medians resist the very events looked for. Windows hold one row per night of a hotel and weekday.
+    """
+    nights = (m.inventory.where("successful_bookings IS NOT NULL AND capacity IS NOT NULL")
+              .groupBy("property_id", "check_in_date")
+              .agg(F.sum("successful_bookings").alias("sold"), F.sum("capacity").alias("cap")).where("cap > 0")
+              .select("property_id", "check_in_date", F.weekday("check_in_date").alias("weekday"),
+                      (F.col("sold") / F.col("cap")).alias("occupancy")))
+    same_weekday = Window.partitionBy("property_id", "weekday")
+    distance = F.abs(F.col("occupancy") - F.col("expected"))
+    out = nights.withColumn("expected", F.median("occupancy").over(same_weekday))
+    out = out.withColumn("spread", F.median(distance).over(same_weekday))
+    # The margin keeps distances of exactly the limit from counting as larger through rounding.
+    return out.withColumn("unusual", distance > F.lit(spreads) * F.col("spread") + F.lit(1e-12))
