@@ -1,10 +1,9 @@
-"""Removal of multi-line chunks that repeat across a corpus.
+"""Removal of multi-line passages that repeat across a corpus.
 
-Texts are cut into chunks of lines at places that their content decides: a rolling hash over each line's
-hash and the one before it has a local minimum there. Lines inserted or removed elsewhere don't move the
-cuts, so a passage copied between texts has the same chunks in both. Of every chunk that occurs more than
-once the first occurrence (smallest id, then position) stays; the others go once their bytes have been
-compared with it. Only Spark's column functions are used.
+From every line on, the line and the next one that isn't blank are a chunk. Chunks overlap, so a passage of
+two lines or more that is copied between texts has all its chunks in both, whatever stands around it. Of every
+chunk that occurs more than once the first occurrence (smallest id, then position) stays; the lines of the
+others go once their bytes have been compared with it. Only Spark's column functions are used.
 """
 
 from __future__ import annotations
@@ -15,48 +14,58 @@ from pyspark.sql import functions as F
 from innsight.llm.tables import column, let, stored, whole_row
 
 
-def _chunks(lines: Column) -> Column:
-    """Array of (from, size), counted in lines, that cuts ``lines`` into chunks of two lines or more."""
-    last = F.size(lines) - 1
+def _filled(lines: Column, numbers: Column) -> Column:
+    """Those of the line ``numbers`` whose lines aren't blank."""
+    return F.filter(numbers, lambda i: F.btrim(F.get(lines, i), F.lit(" \t\r\n")) != "")
 
-    def cut(rolling: Column) -> Column:
-        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (
-            (i >= 2) & (i < last) & (F.get(rolling, i - 1) < F.get(rolling, i - 2)) & (F.get(rolling, i - 1) <= F.get(rolling, i))))
 
-    rolling = let(F.transform(lines, lambda x: F.xxhash64(x)), lambda hashes: F.transform(
-        hashes, lambda h, i: h.bitwiseXOR(F.shiftleft(F.coalesce(F.get(hashes, i - 1), F.lit(0)), 1))))
-    return let(let(rolling, cut), lambda starts: F.transform(starts, lambda start, k: F.struct(
-        start.alias("from"), (F.coalesce(F.get(starts, k + 1), last + 1) - start).alias("size"))))
+def _numbers(lines: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(lines) - 1)
+
+
+def _chunk(lines: Column, start: Column, size: Column) -> Column:
+    return F.array_join(F.slice(lines, start + 1, size), "\n")
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated chunks removed from the text, and ``removed_lines``, their number of lines.
 
     A text that repeats nothing stays as it is, byte for byte; one whose lines are all repeated becomes
-    empty. Null texts stay null. Chunks of one line or of blank lines are never removed. Rows that share
-    an id count as one document and keep all chunks that each of them has first; ids must not be null.
+    empty. Null texts stay null. A single line is never removed for itself. The first occurrence of every
+    line stays, but a passage that is first in a text can lose lines to a longer one that is copied there.
+    Rows that share an id count as one document; ids must not be null.
     """
-    chunks = let(F.split(column(text_col), "\n"), lambda lines: F.transform(_chunks(lines), lambda chunk, k: F.struct(
-        k.alias("k"), chunk["size"].alias("size"), F.array_join(F.slice(lines, chunk["from"] + 1, chunk["size"]), "\n").alias("chunk"))))
-    # Only chunks that count are exploded, without the rest of their text.
-    several = F.filter(chunks, lambda c: (c["size"] > 1) & (F.btrim(c["chunk"], F.lit(" \t\r\n")) != ""))
-    placed = (docs.select(column(id_col).alias("id"), F.explode(several).alias("c"))
-              .select(F.struct("id", "c.k").alias("at"), "c.size", "c.chunk").withColumn("hash", F.xxhash64("chunk")))
-
-    firsts = (placed.groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"))
-    copies = stored(placed.join(firsts, "hash"), "repeated-chunks")
+    texts = docs.select(column(id_col).alias("id"), F.split(column(text_col), "\n").alias("lines"))
+    chunks = let(F.col("lines"), lambda lines: let(_filled(lines, _numbers(lines)), lambda filled: F.transform(
+        F.slice(filled, 1, F.greatest(F.size(filled) - 1, F.lit(0))), lambda start, k: let(F.get(filled, k + 1) - start + 1, lambda size: F.struct(
+            start.alias("start"), size.alias("size"), F.xxhash64(_chunk(lines, start, size)).alias("hash"))))))
+    placed = texts.select("id", F.explode(chunks).alias("c")).select(F.struct("id", "c.start").alias("at"), "c.size", "c.hash")
+
+    # Only hashes are shuffled until it is known which chunks repeat.
+    firsts = placed.groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
+    marked = (placed.join(firsts, "hash").groupBy(F.col("at.id").alias("id"))
+              .agg(F.collect_list(F.struct("at", "size", "hash", "first")).alias("marked")))
+    copies = stored(texts.join(marked, "id").select("lines", F.explode("marked").alias("m"))
+                    .select("m.*", _chunk(F.col("lines"), F.col("m.at.start"), F.col("m.size")).alias("chunk"))
+                    .where(F.xxhash64("chunk") == F.col("hash")), "repeated-chunks")
     originals = copies.where("at = first").select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
-    repeated = copies.where("at != first").join(originals, "hash").where("chunk = original")
-    gone = repeated.groupBy(F.col("at.id").alias("id")).agg(
-        F.collect_set("at.k").alias("gone"), F.sum("size").cast("long").alias("removed_lines"))
+    # A copy that overlaps its original, as in a run of equal lines, loses only what lies behind it.
+    start = F.when(F.col("at.id") == F.col("first.id"), F.greatest("at.start", F.col("first.start") + F.col("size"))).otherwise(F.col("at.start"))
+    gone = (copies.where("at != first").join(originals, "hash").where("chunk = original")
+            .groupBy(F.col("at.id").alias("id"))
+            .agg(F.flatten(F.collect_list(F.sequence(start, F.col("at.start") + F.col("size") - 1))).alias("gone")))
 
     def without(lines: Column, gone: Column) -> Column:
-        kept = F.filter(_chunks(lines), lambda _, k: ~F.array_contains(gone, k))
-        return F.array_join(F.flatten(F.transform(kept, lambda c: F.slice(lines, c["from"] + 1, c["size"]))), "\n")
+        kept = F.array_except(_numbers(lines), gone)
+        return let(kept, lambda kept: F.when(F.size(_filled(lines, kept)) > 0, F.transform(kept, lambda i: F.get(lines, i)))
+                   .otherwise(F.array().cast("array<string>")))
 
     rows = docs.select(column(id_col).alias("id"), whole_row(docs).alias("row")).join(gone, "id", "left")
     text = F.col("row").getField(text_col)
-    shorter = F.when(F.col("gone").isNull(), text).otherwise(let(F.split(text, "\n"), lambda x: without(x, F.col("gone"))))
-    return (rows.select("row", shorter.alias("text"), F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"))
-            .select(*[F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_lines"],
-                    "removed_lines"))
+    left = F.when(F.col("gone").isNotNull(), let(F.split(text, "\n"), lambda lines: let(without(lines, F.col("gone")), lambda kept: F.struct(
+        F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).cast("long").alias("removed_lines")))))
+    shorter = rows.select("row", left.alias("left")).select(
+        "row", F.when(F.col("left").isNull(), text).otherwise(F.col("left.text")).alias("text"),
+        F.coalesce("left.removed_lines", F.lit(0).cast("long")).alias("removed_lines"))
+    return shorter.select(*[F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_lines"],
+                          "removed_lines")

@@ -78,6 +78,21 @@ def test_line_chunks_keep_one_copy_and_other_texts(docs, texts, empty):
     assert line_chunks.remove_repeated_chunks(empty).count() == 0
 
 
+def test_short_passages_between_different_lines_are_removed_once(spark):
+    line = lambda i: prose(i, 12).replace("\n", " ")
+    texts = []
+    for n in range(40):  # passages of 2 to 5 lines, each in two texts that share nothing else
+        passage = [line(1000 + 10 * n + k) for k in range(2 + n % 4)]
+        texts += ["\n".join([line(2000 + 10 * n + 4 * i), *passage, line(2001 + 10 * n + 4 * i)]) for i in range(2)]
+    texts += ["a\na\na\na", f"{line(1)}\n\n{line(2)}", f"{line(3)}\n\n{line(1)}\n\n{line(4)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    left = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    for n in range(40):
+        lines = texts[2 * n + 1].split("\n")
+        assert left[2 * n] == (texts[2 * n], 0) and left[2 * n + 1] == (f"{lines[0]}\n{lines[-1]}", 2 + n % 4)
+    assert left[80] == ("a\na", 2) and left[82] == (texts[82], 0)  # a single line isn't removed
+
+
 def test_sentence_spans_remove_the_shared_passage_once(docs, texts, empty):
     rows = sentence_spans.remove_repeated_spans(docs).collect()
     left = {r["doc_id"]: r["text"] for r in rows}
