@@ -8,8 +8,9 @@
 3. Representatives that agree in a whole band of positions share a bucket. In each bucket the most
    central member (the one whose other buckets are fullest: in a family of edited copies, the
    original) is compared with the others, so a family of n copies costs n comparisons and not n^2.
-   It then leaves the bucket. While members of several classes are left there, another one leads,
-   until a round over all buckets finds no new link.
+   It then leaves the bucket. While members of several classes are left there, another one leads.
+   Once a round over all buckets finds no new link, families are settled, and all pairs of different
+   classes that still share a bucket are compared at once.
 4. A link is a pair whose sets of shingles, as 32-bit hashes, have the given Jaccard similarity.
    Classes are the connected components of the links.
 """
@@ -93,8 +94,6 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sizes = banded.groupBy("band", "hash").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(banded.join(sizes, ["band", "hash"]), "buckets")
     central = stored(shared.groupBy("id").agg(F.sum("size").alias("central")), "central")
-    members = stored(shared.drop("size").join(central, "id"), "members")
-
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -102,9 +101,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 runs, text = shingles(hash_words(data, offsets), shingle_words)
                 cuts = np.searchsorted(text, np.arange(end - row + 1))
                 found += [np.unique(runs[a:b] >> np.uint64(32)).astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary()), pa.array([len(x) // 4 for x in found], pa.int32())],
+                                             ["id", "shingles", "n"])
 
-    shingled = stored(texts.join(central.select("id"), "id", "left_semi").mapInArrow(sets, f"id {id_type}, shingles binary"), "shingles")
+    shingled = stored(texts.join(central.select("id"), "id", "left_semi").mapInArrow(sets, f"id {id_type}, shingles binary, n int"), "shingles")
+    members = stored(shared.drop("size").join(central.join(shingled.select("id", "n"), "id"), "id"), "members")
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,25 +131,42 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     members = members.withColumn("class", F.col("id")).withColumn("main", F.lit(None).cast(id_type))
     compared, merges = None, []
-    while True:
-        # Later leaders come from outside the bucket's main class, since links within a class add nothing.
-        outside = F.coalesce(F.col("class") != F.col("main"), F.lit(False))
-        leaders = (members.groupBy("band", "hash").agg(F.max(F.struct(outside, "central", "id", "class")).alias("lead"))
-                   .select("band", "hash", F.col("lead.id").alias("leader"), F.col("lead.class").alias("leader_class")))
-        led = stored(members.join(leaders, ["band", "hash"]), "led")
-        pairs = (led.where("class != leader_class")
+
+    def links(led: DataFrame) -> DataFrame:
+        """The links among members and their leaders that weren't compared before."""
+        nonlocal compared
+        # Sets of too different sizes can't be alike.
+        pairs = (led.where("class != leader_class").where(F.least("n", "leader_n") >= similarity * F.greatest("n", "leader_n") - 1e-9)
                  .select(F.least("id", "leader").alias("x"), F.greatest("id", "leader").alias("y"), "class", "leader_class")
                  .dropDuplicates(["x", "y"]))
         new = stored(pairs.join(compared, ["x", "y"], "left_anti") if compared else pairs, "pairs")
         compared = compared.unionByName(new.select("x", "y")) if compared else new.select("x", "y")
-        found = stored(verified(new), "links")
-        if found.isEmpty():
-            break
+        return stored(verified(new), "links")
+
+    def merge_of(found: DataFrame) -> DataFrame:
         # Only classes that a new link joins are looked at: a graph that shrinks from round to round.
-        merges.append(connected_components(found, "class", "leader_class").withColumnRenamed("id", "class").where("class != component"))
-        rest = stored(merged(led.where("id != leader").select("band", "hash", "id", "central", "class"), merges[-1]), "members")
+        return connected_components(found, "class", "leader_class").withColumnRenamed("id", "class").where("class != component")
+
+    settled = False
+    while not settled:
+        # Later leaders come from outside the bucket's main class, since links within a class add nothing.
+        outside = F.coalesce(F.col("class") != F.col("main"), F.lit(False))
+        leaders = (members.groupBy("band", "hash").agg(F.max(F.struct(outside, "central", "id", "class", "n")).alias("lead"))
+                   .select("band", "hash", F.col("lead.id").alias("leader"), F.col("lead.class").alias("leader_class"), F.col("lead.n").alias("leader_n")))
+        led = stored(members.join(leaders, ["band", "hash"]), "led")
+        found = links(led)
+        settled = found.isEmpty()
+        rest = led.where("id != leader").select("band", "hash", "id", "central", "n", "class")
+        if not settled:
+            merges.append(merge_of(found))
+            rest = stored(merged(rest, merges[-1]), "members")
         several = rest.groupBy("band", "hash").agg(F.min("class").alias("main"), F.max("class").alias("b")).where("main != b")
         members = rest.join(several.drop("b"), ["band", "hash"])
+    members = stored(members, "members")
+    others = members.select("band", "hash", F.col("id").alias("leader"), F.col("class").alias("leader_class"), F.col("n").alias("leader_n"))
+    found = links(members.join(others, ["band", "hash"]).where("id < leader"))
+    if not found.isEmpty():
+        merges.append(merge_of(found))
     # A class that one merge replaces is in no later merge, so all merges fold into one small table, last first.
     last = None
     for merge in reversed(merges):

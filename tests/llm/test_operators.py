@@ -68,6 +68,20 @@ def test_near_duplicates_match_brute_force(docs, texts, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    rng = random.Random(5)
+
+    def edited(words, n):
+        return [f"new{rng.random()}"[2:] if i in places else w for places in [set(rng.sample(range(400), n))] for i, w in enumerate(words)]
+
+    template = [f"word{i}" for i in range(400)]
+    pages = [edited(template, 6) for _ in range(60)]  # any two have a similarity of about 0.74
+    pages += [edited(page, 4) for page in pages[:6]]  # 0.9 to the page that they come from
+    docs = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id int, text string")
+    found = dict(near_duplicates.near_duplicate_classes(docs, bands=4, rows=1).collect())
+    assert found == {i: i if i < 60 else i - 60 for i in range(66)}
+
+
 def test_line_chunks_keep_one_copy_and_other_texts(docs, texts, empty):
     rows = line_chunks.remove_repeated_chunks(docs).collect()
     left = {r["doc_id"]: r["text"] for r in rows}
