@@ -42,9 +42,37 @@ def host_rule(verdict: str, host: str, path: str) -> Rule:
                 1000 + len(host + path))
 
 
-# What addresses of link farms, betting and adult sites and advertisement servers contain.
-UNWANTED = [Rule(f"word:{word}", "block", rf"(?i)(?:^|[^a-z0-9]){word}(?:[^a-z0-9]|$)", (word,), 1)
-            for word in ("spam", "casino", "poker", "porn", "xxx", "viagra", "adserver", "doubleclick")]
+# What unwanted addresses usually contain, by category: words that tell anywhere in an address, words that tell only
+# in a host, where a path may use them in earnest, and parts of run-together host names.
+UNWANTED_WORDS = {
+    "betting": ("casino casinos poker roulette blackjack jackpot sportsbook bookmaker bookmakers baccarat slotmachine togel",
+                "bet bets betting gamble gambling slots wager bingo lottery lotto odds",
+                "casino|poker|jackpot|sportsbook|gambling|betting|roulette|blackjack"),
+    "adult": ("porn porno pornos xxx hentai milf camgirls sexcam sexcams blowjob hardcoresex",
+              "adult adults sex sexy nude nudes naked erotic erotica escort escorts camsex fetish",
+              "porn|porno|xxx|hentai|sexcam|sexcams|camgirls|escorts"),
+    "pharmacy": ("viagra cialis levitra tramadol xanax phentermine kamagra sildenafil tadalafil",
+                 "pills pill meds rx steroids painkillers", "viagra|levitra|kamagra|tramadol"),
+    "advertising": ("adserver adservers adservice adclick adsystem doubleclick googlesyndication popunder clickbank adtech",
+                    "ad ads advert adverts advertising tracker trackers tracking clicktrack affiliate affiliates",
+                    "adserver|adserving|adservice|adsystem|doubleclick|popads|popunder|adnetwork"),
+    "link farm": ("spam linkfarm linkfarms backlink backlinks linkexchange linkwheel blackhatseo",
+                  "seolinks freelinks buylinks paidlinks toplinks", "linkfarm|backlinks|linkexchange|linkwheel|freelinks|buylinks"),
+}
+_EARNEST = r"(?!-(?:education|learning|learners|literacy|care|school|ed)(?:[^a-z0-9]|$))"  # as in adult-education, sex-education
+
+
+def unwanted_rules() -> list[Rule]:
+    """Rules named ``word:`` and the word, or the category for a run-together host name."""
+    rules = []
+    for category, (anywhere, in_host, joined) in UNWANTED_WORDS.items():
+        rules += [Rule(f"word:{w}", "block", rf"(?i)(?:^|[^a-z0-9]){w}(?:[^a-z0-9]|$)", (w,), 1) for w in anywhere.split()]
+        rules += [Rule(f"word:{w}", "block", rf"(?i)^(?:[^/]*[^a-z0-9/])?{w}{_EARNEST}(?:[^a-z0-9]|$)", (w,), 1) for w in in_host.split()]
+        rules.append(Rule(f"word:{category}", "block", rf"(?i)^(?:[^/]*[^a-z0-9/])?[a-z0-9]*(?:{joined})", (), 0))
+    return rules
+
+
+UNWANTED = unwanted_rules()
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url") -> DataFrame:

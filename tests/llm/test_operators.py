@@ -212,6 +212,15 @@ def test_the_longest_url_rule_wins(spark):
     assert (found[0]["host"], found[0]["path"]) == ("a.example.net", "/en/1") and len(found) == len(urls) + 1
 
 
+def test_unwanted_addresses_of_every_category_are_blocked(spark):
+    blocked = ["best-bets.example/a", "www.megacasino24.example", "sexy-chat.example/", "freeporn.example/x", "discount-meds.example",
+               "ads.shop.example/b", "a.example/adclick/1", "tracking.example", "buy-backlinks.example", "a.example/viagra"]
+    allowed = ["adult-education.example/", "a.example/ads/how-to", "a.example/tracking/parcel", "alphabet.example", "essex.example/pills", "badge.example"]
+    pages = spark.createDataFrame([(f"http://{u}",) for u in blocked + allowed], "url string")
+    found = {r["url"][7:]: r["verdict"] for r in url_rules.judge_urls(pages, url_rules.UNWANTED).collect()}
+    assert found == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 def test_toxicity_is_learned_for_held_out_texts(spark):
     insult = lambda i: prose(i, 60) + f" grumblor{'abcdefgh'[i % 8]} nastifax."  # made-up insults
     rows = [(i, insult(i) if i % 4 == 0 else prose(i, 60), int(i % 4 == 0)) for i in range(800)]
