@@ -1,6 +1,6 @@
 """Licence scans: passages of texts that say nearly the same as a licence notice.
 
-Every line and every paragraph is compared with the notices by the Dice coefficient of their sets of word
+Every line, sentence and paragraph is compared with the notices by the Dice coefficient of their sets of word
 pairs. Two sets that are alike enough are of similar size, so a passage meets only the notices within these
 bounds; the comparison joins on the size. Only Spark's column functions are used.
 """
@@ -39,6 +39,25 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
+    # Sentences by which the usual headers and full texts are known.
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                "the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                     "following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                     "derived from this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    ("Apache-2.0", "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, "
+                   "non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly "
+                   "display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form."),
 ]
 
 
@@ -69,7 +88,7 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     longest = 2 * max(len(text) for _, text in notices or NOTICES) / least  # characters; blanks may be repeated
 
     text = column(text_col)
-    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n")))
+    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"), F.split(text, r"(?<=[.!?])\s+|\n[ \t\r]*\n")))
     short = (docs.select(column(id_col).alias("id"), F.explode(F.filter(
         passages, lambda p: F.length(F.regexp_replace(p, r"\s+", " ")) <= longest)).alias("passage")))
     paired = short.select("id", "passage", let(_normal_words(F.col("passage")), lambda w: F.when(F.size(w) > 1, _pairs(w))).alias("pairs"))

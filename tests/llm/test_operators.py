@@ -202,6 +202,18 @@ def test_licence_notices_are_found_and_other_lines_are_not(docs, spark):
     assert licences.licence_notices(docs).count() == 0
 
 
+def test_licence_sentences_are_found_within_lines_and_across_them(spark):
+    texts = {"MIT": "Copyright (c) 2021 Example Corp. Released under the MIT License.",
+             "GPL-3.0": "A tool. This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General "
+                        "Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version. More.",
+             "BSD-2-Clause": "All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted "
+                             "provided that the following conditions are met:\n\n1. Some.",
+             "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided "
+                    "that the above\ncopyright notice and this permission notice appear in all copies."}
+    found = licences.licence_notices(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert {(r["doc_id"], r["licence"]) for r in found} == {(k, k) for k in texts}
+
+
 def test_the_longest_url_rule_wins(spark):
     rules = [url_rules.host_rule("block", "net", "/"), url_rules.host_rule("allow", "example.net", "/en/"), *url_rules.UNWANTED]
     urls = {"http://a.Example.NET/en/1?q#x": ("example.net/en/", "allow"), "http://example.net/EN/": ("net/", "block"), "http://net": (None, "allow"),
