@@ -59,10 +59,10 @@ def find_hits(text: str, finder: ahocorasick.Automaton | None) -> tuple[int, lis
     for at, (size, owners) in matches:
         end = bisect_left(ends, at) + 1
         for item in owners:
-            if ranges[item] and ranges[item][-1][1] >= end - size:
-                ranges[item][-1][1] = end
-            else:
-                ranges[item].append([end - size, end])
+            start, found = end - size, ranges[item]
+            while found and found[-1][1] >= end - size:  # a long window can reach several earlier ranges
+                start = min(start, found.pop()[0])
+            found.append([start, end])
     places = [m.span() for m in WORD.finditer(lowered)]  # lower-casing ASCII keeps positions
     return len(words), [dict(item=item, first_word=a, end_word=b, start=places[a][0], end=places[b - 1][1])
                         for item, found in ranges.items() for a, b in found]

@@ -129,6 +129,13 @@ def test_contamination_reports_words_and_places(spark, docs, texts, empty):
     assert contamination.benchmark_overlap(docs, items.limit(0)).where("contaminated").count() == 0
 
 
+def test_a_window_around_shorter_matches_is_one_whole_range():
+    words = "a b c d e f g h i j k l m".split()
+    finder = contamination.automaton([("7", " ".join(words)), ("7", "b c"), ("7", "f g h")])
+    n_words, hits = contamination.find_hits(" ".join(words), finder)
+    assert n_words == 13 and [(h["first_word"], h["end_word"]) for h in hits] == [(0, 13)]
+
+
 def test_contamination_in_several_blocks_is_the_same(spark, docs, texts, monkeypatch):
     items = spark.createDataFrame([(i, " ".join(texts[i].split()[5:35])) for i in range(4)], "item_id int, text string")
     rows = lambda: sorted((r["doc_id"], r["n_hit"], r["items"]) for r in contamination.benchmark_overlap(docs, items).collect())
