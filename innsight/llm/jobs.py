@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import (contamination, licences, line_chunks, near_duplicates, packing, quality, sentence_spans, shards,
-                          toxicity, url_rules)
+from innsight.llm import (contamination, jaccard_join, licences, line_chunks, near_duplicates, packing, quality, sentence_spans,
+                          shards, toxicity, url_rules, whitening)
 from innsight.llm.tables import read
 
 
@@ -79,3 +79,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     known = labels.where(~held_out).select("doc_id", F.col("toxic").alias("label"))
     scores = toxicity.score(docs, toxicity.train(docs, known))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents joined by shared runs of four words, at a Jaccard similarity of 0.85."""
+    return jaccard_join.similar_document_classes(read(spark, data_dir, "documents"))

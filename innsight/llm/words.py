@@ -97,8 +97,9 @@ def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * _INVERSE_POWERS.first(len(sums))[starts])
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    lowered = _WORD_BYTES[data]
+def hash_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _WORD_BYTES) -> Words:
+    """``letters`` gives every byte a number under which it counts, 0 if it is outside words."""
+    lowered = letters[data]
     inside = np.concatenate(([False], lowered > 0, [False]))
     first_byte = np.zeros(len(data) + 1, bool)
     first_byte[offsets] = True
