@@ -100,9 +100,14 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     a = (matrix / size).astype(np.longdouble)
     x = np.linalg.eigh((matrix / size).astype(np.float32))[1].astype(np.longdouble)
     one, error = np.eye(len(a), dtype=np.longdouble), np.inf
-    for _ in range(30):
+
+    def measure() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         r, s = one - x.T @ x, x.T @ a @ x
-        values = np.diag(s) / (1 - np.diag(r))
+        s = (s + s.T) / 2  # else small gaps turn its rounding errors into lost right angles
+        return r, s, np.diag(s) / (1 - np.diag(r))
+
+    for _ in range(30):
+        r, s, values = measure()
         # Closer eigenvalues than doubles can tell apart in such a matrix stay a cluster.
         near = max(2 * (np.linalg.norm(s - np.diag(values)) + np.linalg.norm(a) * np.linalg.norm(r)), len(a) * 2.0 ** -52)
         order = np.argsort(values)
@@ -115,8 +120,7 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 inner = s[own] + (r[own] @ s[own] + s[own] @ r[own]) / 2
                 inner -= np.eye(len(cluster)) * np.mean(np.diag(inner))
                 x[:, cluster] = x[:, cluster] @ np.linalg.eigh((inner / (np.abs(inner).max() or 1)).astype(np.float64))[1]
-        r, s = one - x.T @ x, x.T @ a @ x
-        values = np.diag(s) / (1 - np.diag(r))
+        r, s, values = measure()
         gaps = np.where(together, 1, values[None, :] - values[:, None])
         change = np.where(together, r / 2, (s + values[None, :] * r) / gaps)
         x = x + x @ change
