@@ -5,7 +5,7 @@
 2. In an order shared by all documents, two linked sets must meet among their first elements: with so many leading
    elements missing, the rest is too small. The order puts shingles first that the counts show as rare, so copies with
    too many changes, which are rare shingles, don't meet at all. Documents that meet are a family of candidates.
-3. Families are compared in tiles by bitmaps, then by exact intersection (see ``similar_sets``).
+3. Families are compared in tiles, by bitmaps first and what is left by exact intersection (see ``similar_sets``).
 4. The connected components of all links are the classes.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.components import connected_components
-from innsight.llm.similar_sets import links_in_families
+from innsight.llm.similar_sets import bitmap, links_in_families
 from innsight.llm.tables import column, stored
 from innsight.llm.words import Words, hash_words, mix, shingles, text_slices
 
-COUNT_BITS = 20  # the table of hashed counts has 2^20 numbers, whatever the corpus
-CHUNK = 1 << 14
+COUNT_BITS = 24  # the table of hashed counts has 2^24 bytes, whatever the corpus
+CHUNK = 1 << 18
 LONG_WORD = 256  # bytes from which a word gets a cryptographic hash, since polynomial ones can collide on long regular words
 
 _LETTERS = np.arange(1, 257, dtype=np.uint16)  # any byte but blanks is part of a word; ASCII letters count in lower case
@@ -51,29 +52,34 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(runs[a:b])
 
 
+def places(found: np.ndarray) -> np.ndarray:
+    """Where hashes are counted."""
+    return (found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
 def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """Of how many documents' shingles each number of the table was the hash."""
+    """How many documents have shingles that are counted at each place, on a logarithmic scale of a byte (steps of 9 %)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
             for found in shingle_sets(batch.column("text"), size):
-                np.add.at(counts, (found >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
-        chunks = counts.reshape(-1, CHUNK)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int32()), pa.array([c.tobytes() for c in chunks])], ["chunk", "counts"])
+                counts[places(found)] += 1
+        chunks = [zlib.compress(chunk.tobytes(), 1) for chunk in counts.reshape(-1, CHUNK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks)], ["chunk", "counts"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CHUNK, np.uint64)
+        total = np.zeros(CHUNK)
         for batch in batches:
             for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), np.uint32)
-        total = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["chunk", "counts"])
+                total += np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
+        steps = np.minimum(np.round(np.log1p(total) / math.log(1.09)), 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([steps.tobytes()])], ["chunk", "counts"])
 
     added = texts.select("text").mapInArrow(count, "chunk int, counts binary").groupBy("chunk").applyInArrow(add, "chunk int, counts binary")
-    counts = np.zeros((1 << COUNT_BITS) // CHUNK * CHUNK, np.uint32)
+    counts = np.zeros(1 << COUNT_BITS, np.uint8)
     for row in added.collect():
-        counts[row["chunk"] * CHUNK:(row["chunk"] + 1) * CHUNK] = np.frombuffer(row["counts"], np.uint32)
+        counts[row["chunk"] * CHUNK:(row["chunk"] + 1) * CHUNK] = np.frombuffer(row["counts"], np.uint8)
     return counts
 
 
@@ -94,30 +100,35 @@ def similar_document_classes(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, marks2, keys = [], [], [], []
+            sizes, marks, marks2, keys, maps = [], [], [], [], []
             for found in shingle_sets(batch.column("text"), shingle_words):
                 sizes.append(len(found))
                 marks.append(np.add.reduce(found, dtype=np.uint64))
                 marks2.append(np.bitwise_xor.reduce(mix(found + np.uint64(1)), initial=np.uint64(0)))
                 first = len(found) - math.ceil(similarity * len(found) - 1e-9) + 1 if len(found) >= least else 0
+                maps.append(bitmap(found).tobytes() if first else None)
                 if first:
-                    seen = counts[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64)
+                    seen = counts[places(found)].astype(np.uint64)
                     # Ties are broken by further bits of the hash, the same way in every document.
-                    found = found[np.argpartition((seen << np.uint64(32)) | (found & np.uint64(0xFFFFFFFF)), first - 1)[:first]]
+                    found = found[np.argpartition((seen << np.uint64(40)) | (found & np.uint64((1 << 40) - 1)), first - 1)[:first]]
                 keys.append(found[:first].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(np.array(marks, np.uint64).view(np.int64)),
-                 pa.array(np.array(marks2, np.uint64).view(np.int64)), pa.array(keys, pa.list_(pa.int64()))], ["id", "n", "mark", "mark2", "keys"])
+                 pa.array(np.array(marks2, np.uint64).view(np.int64)), pa.array(keys, pa.list_(pa.int64())), pa.array(maps, pa.binary())],
+                ["id", "n", "mark", "mark2", "keys", "bitmap"])
 
-    signed = stored(texts.mapInArrow(lead, f"id {id_type}, n bigint, mark bigint, mark2 bigint, keys array<bigint>"), "leading-shingles")
+    signed = stored(texts.mapInArrow(lead, f"id {id_type}, n bigint, mark bigint, mark2 bigint, keys array<bigint>, bitmap binary"), "leading-shingles")
     same = ["n", "mark", "mark2"]
     firsts = signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"))
     copies = signed.select("id", *same).join(firsts, same).where("id != first").select("id", "first")
-    keyed = (signed.where("size(keys) > 0").join(firsts.select(F.col("first").alias("id"), *same), ["id", *same], "left_semi")
-             .select("id", F.explode("keys").alias("key")))
-    meeting = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("other")).where("first != other")
-    met = stored(keyed.join(meeting.select("key", "first"), "key").where("id != first").select("id", "first").distinct(), "meetings")
+    keyed = signed.select("id", F.explode("keys").alias("key"))
+    meeting = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("documents")).where("documents > 1")
+    met = keyed.join(meeting.select("key", "first"), "key").where("id != first").select("id", "first").distinct()
+    # Of equal sets the first is in all their meetings and stands for the others.
+    met = stored(met.join(copies.select("id"), "id", "left_anti"), "meetings")
     families = connected_components(met, "id", "first").withColumnRenamed("component", "family")
+    possible = stored(links_in_families(signed.select("id", "n", "bitmap").where("bitmap is not null").join(families, "id"), similarity, "bitmap"), "possible-links")
+    families = connected_components(possible, "a", "b").withColumnRenamed("component", "family")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +137,7 @@ def similar_document_classes(docs: DataFrame, id_col: str = "doc_id", text_col:
                                               pa.array([x.tobytes() for x in found], pa.binary())], ["id", "family", "n", "elements"])
 
     sets = stored(texts.join(families, "id").mapInArrow(gather, f"id {id_type}, family {id_type}, n bigint, elements binary"), "shingle-sets")
-    links = stored(links_in_families(sets.where("n > 0"), similarity).unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))), "links")
+    links = stored(links_in_families(sets.where("n > 0"), similarity, "elements").unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))), "links")
     classes = connected_components(links, "a", "b")
     return (signed.groupBy("id").agg(F.max("n").alias("n_shingles")).join(classes, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")))

@@ -2,9 +2,9 @@
 
 A family is any group of sets that may be alike. A family that is too large for one task is cut into bands of
 similar size (only sets of one band or of neighbouring ones can be alike) and these into blocks; a tile holds two
-blocks. In a tile every set has a bitmap of hashed elements. Elements with a bit that the other bitmap lacks can't be
-shared, so bit counts bound the overlap from above, and only pairs whose bound suffices have their sorted elements
-intersected. Sets that earlier links join already aren't compared again.
+blocks. Every set has a bitmap of hashed elements. Elements with a bit that the other bitmap lacks can't be shared, so
+bit counts bound the overlap from above. Families are compared by bitmaps alone first, and what they can't rule out are
+the families whose sorted elements are intersected. Sets that earlier links join already aren't compared again.
 """
 
 from __future__ import annotations
@@ -16,60 +16,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TILE_ELEMENTS = 2_000_000  # in one block
+TILE_BYTES = 16_000_000  # in one block
 TILE_SETS = 4000
+MOST_BITS = 1 << 13
 
 
-def tile_links(sets: list[np.ndarray], sides: np.ndarray, similarity: float) -> list[tuple[int, int]]:
-    """Pairs of places in ``sets`` that join whatever links of a Jaccard similarity join, without needless pairs.
+def bitmap(elements: np.ndarray) -> np.ndarray:
+    """Bits of a set of mixed hashes, at least twice as many as elements if the limit allows."""
+    bits = np.zeros(min(MOST_BITS, max(64, 1 << int(2 * len(elements) - 1).bit_length())), bool)
+    bits[(elements & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.uint64)
 
-    ``sets`` are sorted arrays of distinct mixed hashes. If ``sides`` has two values, only sets of different sides are compared.
+
+def tile_links(sizes: np.ndarray, bitmaps: list[np.ndarray], sides: np.ndarray, similarity: float,
+               sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Pairs of places that join whatever links of a Jaccard similarity join, without needless pairs.
+
+    Without ``sets`` (sorted arrays of distinct mixed hashes), a link is a pair that the bitmaps don't rule out. If ``sides``
+    has two values, only sets of different sides are compared.
     """
-    sizes = np.array([len(x) for x in sets])
     order = np.argsort(sizes, kind="stable")
-    sizes, sides, flat = sizes[order], sides[order], np.concatenate([sets[i] for i in order])
-    ends = np.cumsum(sizes)
-    bits = min(13, max(6, int(2 * sizes[-1]).bit_length()))
-    places = flat >> np.uint64(64 - bits)
-    bitmaps = np.zeros((len(sets), 1 << (bits - 6)), np.uint64)
-    np.bitwise_or.at(bitmaps, (np.repeat(np.arange(len(sets)), sizes), (places >> np.uint64(6)).astype(np.int64)),
-                     np.uint64(1) << (places & np.uint64(63)))
-    two_sided, labels, links = sides.min() != sides.max(), np.arange(len(sets)), []
-    last = np.searchsorted(sizes, sizes / similarity + 1e-9, "right")
-    for i in range(len(sets)):
-        others = np.arange(i + 1, last[i])
-        others = others[labels[others] != labels[i]]
-        if two_sided:
-            others = others[sides[others] != sides[i]]
-        needed = similarity / (1 + similarity) * (sizes[i] + sizes[others]) - 1e-9
-        most = np.minimum(sizes[i] - np.bitwise_count(bitmaps[i] & ~bitmaps[others]).sum(axis=1, dtype=np.int64),
-                          sizes[others] - np.bitwise_count(bitmaps[others] & ~bitmaps[i]).sum(axis=1, dtype=np.int64))
-        others, needed = others[most >= needed], needed[most >= needed]
-        if not len(others):
-            continue
+    sizes, sides, widths = sizes[order], sides[order], np.array([len(bitmaps[i]) for i in order])
+    if sets:
+        flat, ends = np.concatenate([sets[i] for i in order]), np.cumsum(sizes)
+
+    def shared(i: int, others: np.ndarray) -> np.ndarray:
         own, lengths = flat[ends[i] - sizes[i]:ends[i]], sizes[others]
         starts = np.cumsum(lengths) - lengths
         elements = flat[np.arange(lengths.sum()) + np.repeat(ends[others] - lengths - starts, lengths)]
-        shared = own[np.minimum(np.searchsorted(own, elements), len(own) - 1)] == elements
-        alike = others[np.add.reduceat(shared, starts, dtype=np.int64) >= needed]
-        joined, first = np.unique(labels[alike], return_index=True)
-        links += [(int(order[i]), int(order[j])) for j in alike[first]]
-        labels[np.isin(labels, joined)] = labels[i]
+        return np.add.reduceat(own[np.minimum(np.searchsorted(own, elements), len(own) - 1)] == elements, starts, dtype=np.int64)
+
+    two_sided, labels, links = sides.min() != sides.max(), np.arange(len(sizes)), []
+    last = np.searchsorted(sizes, sizes / similarity + 1e-9, "right")
+    for width in np.unique(widths):
+        # Larger sets may have the next width; the halves of their bitmaps are laid over each other.
+        here = np.flatnonzero((widths == width) | (widths == 2 * width))
+        maps = np.stack([m if len(m) == width else m[:width] | m[width:] for m in (bitmaps[i] for i in order[here])])
+        for k in range(np.count_nonzero(widths == width)):
+            i = here[k]
+            near = np.arange(k + 1, np.searchsorted(here, last[i]))
+            near = near[labels[here[near]] != labels[i]]
+            if two_sided:
+                near = near[sides[here[near]] != sides[i]]
+            others = here[near]
+            needed = similarity / (1 + similarity) * (sizes[i] + sizes[others]) - 1e-9
+            most = np.minimum(sizes[i] - np.bitwise_count(maps[k] & ~maps[near]).sum(axis=1, dtype=np.int64),
+                              sizes[others] - np.bitwise_count(maps[near] & ~maps[k]).sum(axis=1, dtype=np.int64))
+            others, needed = others[most >= needed], needed[most >= needed]
+            if sets and len(others):
+                others = others[shared(i, others) >= needed]
+            joined, first = np.unique(labels[others], return_index=True)
+            links += [(int(order[i]), int(order[j])) for j in others[first]]
+            labels[np.isin(labels, joined)] = labels[i]
     return links
 
 
-def links_in_families(sets: DataFrame, similarity: float, tile_elements: int = TILE_ELEMENTS, tile_sets: int = TILE_SETS) -> DataFrame:
+def links_in_families(sets: DataFrame, similarity: float, payload: str, tile_bytes: int = TILE_BYTES, tile_sets: int = TILE_SETS) -> DataFrame:
     """Pairs ``a``, ``b`` of ids that join all sets of a family linked by Jaccard similarity, directly or over others.
 
-    ``sets``: ``id``, ``family``, ``n`` (elements, at least 1) and ``elements`` (sorted unsigned 64-bit hashes as bytes). It is read twice.
+    ``sets``: ``id``, ``family``, ``n`` (elements, at least 1) and, as bytes, either ``elements`` (sorted unsigned 64-bit hashes) or
+    ``bitmap``; ``payload`` says which. Links by bitmaps are those that can't be ruled out. ``sets`` is read twice.
     """
     id_type = sets.schema["id"].dataType.simpleString()
-    size = F.greatest(F.ceil(F.sum("n") / tile_elements), F.ceil(F.count("*") / tile_sets)).cast("int")
+    size = F.greatest(F.ceil(F.sum(F.length(payload)) / tile_bytes), F.ceil(F.count("*") / tile_sets)).cast("int")
     bands = sets.groupBy("family", F.floor(F.log("n") / -math.log(similarity)).cast("int").alias("band")).agg(
-        size.alias("blocks"), F.sum("n").alias("n"), F.count("*").alias("sets"))
+        size.alias("blocks"), F.sum(F.length(payload)).alias("bytes"), F.count("*").alias("sets"))
     family = Window.partitionBy("family")
     near = lambda k: F.coalesce(F.sum("blocks").over(family.orderBy("band").rangeBetween(k, k)), F.lit(0))
-    fits = (F.sum("n").over(family) <= tile_elements) & (F.sum("sets").over(family) <= tile_sets)
+    fits = (F.sum("bytes").over(family) <= tile_bytes) & (F.sum("sets").over(family) <= tile_sets)
     bands = bands.select("family", "band", "blocks", fits.alias("fits"), near(-1).alias("before"), near(1).alias("after"))
 
     def tile(band, block, other_band, other_block, side) -> F.Column:
@@ -85,12 +99,14 @@ def links_in_families(sets: DataFrame, similarity: float, tile_elements: int = T
     tiles = F.when(F.col("fits"), F.array(tile(zero, zero, zero, zero, 0))).otherwise(F.concat(
         same, blocks("after", lambda k: tile(band, block, band + 1, k, 0)), blocks("before", lambda k: tile(band - 1, k, band, block, 1))))
     dealt = (sets.withColumn("band", F.floor(F.log("n") / -math.log(similarity)).cast("int")).join(bands, ["family", "band"])
-             .select("id", "family", "elements", F.explode(tiles).alias("tile")).select("id", "family", "elements", "tile.*"))
+             .select("id", "family", "n", payload, F.explode(tiles).alias("tile")).select("id", "family", "n", payload, "tile.*"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        found = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["elements"]]
-        links = tile_links(found, table["side"].to_numpy(), similarity)
+        found = [np.frombuffer(x.as_buffer(), np.uint64) for x in table[payload]]
+        exact = payload == "elements"
+        links = tile_links(table["n"].to_numpy(), [bitmap(x) for x in found] if exact else found, table["side"].to_numpy(), similarity,
+                           found if exact else None)
         ids = table["id"]
         return pa.table({"a": ids.take(pa.array([i for i, _ in links], pa.int64())), "b": ids.take(pa.array([j for _, j in links], pa.int64()))})
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from innsight.llm import jaccard_join
-from innsight.llm.similar_sets import links_in_families, tile_links
+from innsight.llm.similar_sets import bitmap, links_in_families, tile_links
 from innsight.llm.jaccard_join import similar_document_classes
 
 SCHEMA = "doc_id long, text string, n long, family string"
@@ -75,10 +75,13 @@ def test_a_family_cut_into_tiles_has_the_same_classes(spark):
         return label
 
     pairs = [(a, b) for a in range(120) for b in range(a) if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))]
-    assert classes(tile_links(sets, np.zeros(120, int), 0.8)) == classes(pairs)
+    sizes, maps = np.array([len(s) for s in sets]), [bitmap(s) for s in sets]
+    assert classes(tile_links(sizes, maps, np.zeros(120, int), 0.8, sets)) == classes(pairs)
+    possible = classes(tile_links(sizes, maps, np.zeros(120, int), 0.8))
+    assert all(possible[a] == possible[b] for a, b in pairs) and len(set(possible.values())) > 1
     table = spark.createDataFrame([(i, "f", len(s), bytearray(s.tobytes())) for i, s in enumerate(sets)], "id long, family string, n long, elements binary")
     for tile_sets in (7, 40, 4000):
-        found = [(r["a"], r["b"]) for r in links_in_families(table, 0.8, tile_sets=tile_sets).collect()]
+        found = [(r["a"], r["b"]) for r in links_in_families(table, 0.8, "elements", tile_sets=tile_sets).collect()]
         assert classes(found) == classes(pairs)
 
 
