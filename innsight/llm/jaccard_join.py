@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.components import connected_components
-from innsight.llm.similar_sets import bitmap, links_in_families
+from innsight.llm.similar_sets import bitmap, links_of_meetings
 from innsight.llm.tables import column, stored
-from innsight.llm.words import Words, hash_words, mix, shingles, text_slices
+from innsight.llm.words import Words, hash_words, mix, shingle_sets
 
 COUNT_BITS = 24  # the table of hashed counts has 2^24 bytes, whatever the corpus
 CHUNK = 1 << 18
@@ -43,15 +43,6 @@ def blank_separated(data: np.ndarray, offsets: np.ndarray) -> Words:
     return words
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """For every text its distinct shingles as sorted hashes."""
-    for row, end, data, offsets in text_slices(texts):
-        runs, text = shingles(blank_separated(data, offsets), size)
-        cuts = np.searchsorted(text, np.arange(end - row + 1))
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            yield np.unique(runs[a:b])
-
-
 def places(found: np.ndarray) -> np.ndarray:
     """Where hashes are counted."""
     return (found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
@@ -63,7 +54,7 @@ def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
-            for found in shingle_sets(batch.column("text"), size):
+            for found in shingle_sets(batch.column("text"), size, blank_separated):
                 counts[places(found)] += 1
         chunks = [zlib.compress(chunk.tobytes(), 1) for chunk in counts.reshape(-1, CHUNK)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks)], ["chunk", "counts"])
@@ -101,7 +92,7 @@ def similar_document_classes(docs: DataFrame, id_col: str = "doc_id", text_col:
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, marks, marks2, keys, maps = [], [], [], [], []
-            for found in shingle_sets(batch.column("text"), shingle_words):
+            for found in shingle_sets(batch.column("text"), shingle_words, blank_separated):
                 sizes.append(len(found))
                 marks.append(np.add.reduce(found, dtype=np.uint64))
                 marks2.append(np.bitwise_xor.reduce(mix(found + np.uint64(1)), initial=np.uint64(0)))
@@ -126,18 +117,8 @@ def similar_document_classes(docs: DataFrame, id_col: str = "doc_id", text_col:
     met = keyed.join(meeting.select("key", "first"), "key").where("id != first").select("id", "first").distinct()
     # Of equal sets the first is in all their meetings and stands for the others.
     met = stored(met.join(copies.select("id"), "id", "left_anti"), "meetings")
-    families = connected_components(met, "id", "first").withColumnRenamed("component", "family")
-    possible = stored(links_in_families(signed.select("id", "n", "bitmap").where("bitmap is not null").join(families, "id"), similarity, "bitmap"), "possible-links")
-    families = connected_components(possible, "a", "b").withColumnRenamed("component", "family")
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(batch.column("text"), shingle_words))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("family"), pa.array([len(x) for x in found], pa.int64()),
-                                              pa.array([x.tobytes() for x in found], pa.binary())], ["id", "family", "n", "elements"])
-
-    sets = stored(texts.join(families, "id").mapInArrow(gather, f"id {id_type}, family {id_type}, n bigint, elements binary"), "shingle-sets")
-    links = stored(links_in_families(sets.where("n > 0"), similarity, "elements").unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))), "links")
+    found = links_of_meetings(met, signed.select("id", "n", "bitmap").where("bitmap is not null"), texts, shingle_words, similarity, blank_separated)
+    links = stored(found.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))), "links")
     classes = connected_components(links, "a", "b")
     return (signed.groupBy("id").agg(F.max("n").alias("n_shingles")).join(classes, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")))

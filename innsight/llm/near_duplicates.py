@@ -4,15 +4,9 @@
    by a Poisson process whose rate is its weight (1 + ln of its count in the text); a position keeps
    the shingle that arrives first. The process of a shingle ends once it can't be first anywhere.
    Two signatures agree at a position with the probability Jaccard similarity of the weighted texts.
-2. Equal texts are folded into one representative.
-3. Representatives that agree in a whole band of positions share a bucket. In each bucket the most
-   central member (the one whose other buckets are fullest: in a family of edited copies, the
-   original) is compared with the others, so a family of n copies costs n comparisons and not n^2.
-   It then leaves the bucket. While members of several classes are left there, another one leads.
-   Once a round over all buckets finds no new link, families are settled, and all pairs of different
-   classes that still share a bucket are compared at once.
-4. A link is a pair whose sets of shingles, as 32-bit hashes, have the given Jaccard similarity.
-   Classes are the connected components of the links.
+2. Texts that agree in a whole band of positions meet. Texts that meet, directly or over others, are a family of candidates.
+3. Families are compared by bitmaps and then by exact intersection (see ``similar_sets``). A link is a pair whose sets of shingles
+   have the given Jaccard similarity. Classes are the connected components of the links and of equal texts.
 """
 
 from __future__ import annotations
@@ -25,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.components import connected_components
+from innsight.llm.similar_sets import bitmap, links_of_meetings
 from innsight.llm.tables import column, stored
-from innsight.llm.words import Words, hash_words, mix, shingles, text_slices
+from innsight.llm.words import Words, hash_words, mix, shingle_sets, shingles, text_slices
 
 
 def signatures(elements: np.ndarray, weights: np.ndarray, texts: np.ndarray, n_texts: int, size: int) -> np.ndarray:
@@ -70,7 +65,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     With the defaults a pair at the threshold misses every band with a probability of 0.0002.
     Equal texts are always in one class; a null text counts as empty. A text of fewer words than a
     shingle is one shingle; texts without words are in a class only with equal ones. An id that
-    occurs on several rows is one document; rows without an id are left out.
+    occurs on several rows is one document with the links of each; rows without an id are left out.
     """
     texts = docs.where(column(id_col).isNotNull()).select(
         column(id_col).alias("id"), F.coalesce(column(text_col), F.lit("")).alias("text"))
@@ -81,106 +76,26 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             found = []
             for row, end, data, offsets in text_slices(batch.column("text")):
                 found += band_hashes(hash_words(data, offsets), shingle_words, bands, rows)
+            sets = list(shingle_sets(batch.column("text"), shingle_words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("same"), batch.column("same2"), pa.array(found, pa.list_(pa.int64()))],
-                ["id", "same", "same2", "bands"])
+                [batch.column("id"), batch.column("same"), batch.column("same2"), pa.array(found, pa.list_(pa.int64())),
+                 pa.array([len(x) for x in sets], pa.int64()), pa.array([bitmap(x).tobytes() for x in sets], pa.binary())],
+                ["id", "same", "same2", "bands", "n", "bitmap"])
 
     signed = stored(texts.select("id", F.xxhash64("text").alias("same"), F.hash("text", F.length("text")).alias("same2"), "text")
-                    .mapInArrow(sign, f"id {id_type}, same bigint, same2 int, bands array<bigint>"), "signatures")
+                    .mapInArrow(sign, f"id {id_type}, same bigint, same2 int, bands array<bigint>, n bigint, bitmap binary"), "signatures")
     firsts = signed.groupBy("same", "same2").agg(F.min("id").alias("first"))
-    copies = signed.select("id", "same", "same2").join(firsts, ["same", "same2"]).select("id", "first")
-    banded = (signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-              .select("id", F.posexplode("bands").alias("band", "hash")).distinct())
-    sizes = banded.groupBy("band", "hash").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(banded.join(sizes, ["band", "hash"]), "buckets")
-    central = stored(shared.groupBy("id").agg(F.sum("size").alias("central")), "central")
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row, end, data, offsets in text_slices(batch.column("text")):
-                runs, text = shingles(hash_words(data, offsets), shingle_words)
-                cuts = np.searchsorted(text, np.arange(end - row + 1))
-                found += [np.unique(runs[a:b] >> np.uint64(32)).astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary()), pa.array([len(x) // 4 for x in found], pa.int32())],
-                                             ["id", "shingles", "n"])
-
-    shingled = stored(texts.join(central.select("id"), "id", "left_semi").mapInArrow(sets, f"id {id_type}, shingles binary, n int"), "shingles")
-    members = stored(shared.drop("size").join(central.join(shingled.select("id", "n"), "id"), "id"), "members")
-
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a"), batch.column("b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
-                most = min(len(a), len(b))
-                if most < similarity * max(len(a), len(b)):
-                    keep.append(False)
-                    continue
-                both = np.sort(np.concatenate((a, b)), kind="stable")
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(common >= similarity * (len(a) + len(b) - common) - 1e-9)
-            yield batch.select(["x", "y", "class", "leader_class"]).filter(pa.array(keep, pa.bool_()))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        # Late rounds compare few texts: only their shingles are shuffled.
-        ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-        some = shingled.join(ids, "id", "left_semi")
-        with_a = pairs.join(some.select(F.col("id").alias("x"), F.col("shingles").alias("a")), "x")
-        with_b = with_a.join(some.select(F.col("id").alias("y"), F.col("shingles").alias("b")), "y")
-        return with_b.mapInArrow(alike, f"x {id_type}, y {id_type}, class {id_type}, leader_class {id_type}")
-
-    members = members.withColumn("class", F.col("id")).withColumn("main", F.lit(None).cast(id_type))
-    compared, merges = None, []
-
-    def links(led: DataFrame) -> DataFrame:
-        """The links among members and their leaders that weren't compared before."""
-        nonlocal compared
-        # Sets of too different sizes can't be alike.
-        pairs = (led.where("class != leader_class").where(F.least("n", "leader_n") >= similarity * F.greatest("n", "leader_n") - 1e-9)
-                 .select(F.least("id", "leader").alias("x"), F.greatest("id", "leader").alias("y"), "class", "leader_class")
-                 .dropDuplicates(["x", "y"]))
-        new = stored(pairs.join(compared, ["x", "y"], "left_anti") if compared else pairs, "pairs")
-        compared = compared.unionByName(new.select("x", "y")) if compared else new.select("x", "y")
-        return stored(verified(new), "links")
-
-    def merge_of(found: DataFrame) -> DataFrame:
-        # Only classes that a new link joins are looked at: a graph that shrinks from round to round.
-        return connected_components(found, "class", "leader_class").withColumnRenamed("id", "class").where("class != component")
-
-    settled = False
-    while not settled:
-        # Later leaders come from outside the bucket's main class, since links within a class add nothing.
-        outside = F.coalesce(F.col("class") != F.col("main"), F.lit(False))
-        leaders = (members.groupBy("band", "hash").agg(F.max(F.struct(outside, "central", "id", "class", "n")).alias("lead"))
-                   .select("band", "hash", F.col("lead.id").alias("leader"), F.col("lead.class").alias("leader_class"), F.col("lead.n").alias("leader_n")))
-        led = stored(members.join(leaders, ["band", "hash"]), "led")
-        found = links(led)
-        settled = found.isEmpty()
-        rest = led.where("id != leader").select("band", "hash", "id", "central", "n", "class")
-        if not settled:
-            merges.append(merge_of(found))
-            rest = stored(merged(rest, merges[-1]), "members")
-        several = rest.groupBy("band", "hash").agg(F.min("class").alias("main"), F.max("class").alias("b")).where("main != b")
-        members = rest.join(several.drop("b"), ["band", "hash"])
-    members = stored(members, "members")
-    others = members.select("band", "hash", F.col("id").alias("leader"), F.col("class").alias("leader_class"), F.col("n").alias("leader_n"))
-    found = links(members.join(others, ["band", "hash"]).where("id < leader"))
-    if not found.isEmpty():
-        merges.append(merge_of(found))
-    # A class that one merge replaces is in no later merge, so all merges fold into one small table, last first.
-    last = None
-    for merge in reversed(merges):
-        last = merge if last is None else last.unionByName(
-            merged(merge.select(F.col("class").alias("old"), F.col("component").alias("class")), last)
-            .select(F.col("old").alias("class"), F.col("class").alias("component")))
-    classes = firsts.select("first", F.col("first").alias("class")).distinct()
-    classes = merged(classes, last) if last else classes
-    return copies.join(classes, "first").groupBy("id").agg(F.min("class").alias("class_id")).withColumnRenamed("id", id_col)
-
-
-def merged(rows: DataFrame, merge: DataFrame) -> DataFrame:
-    """``rows`` with each ``class`` replaced by the ``component`` that ``merge`` has for it, if any."""
-    return rows.join(merge, "class", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
+    copies = signed.select("id", "same", "same2").join(firsts, ["same", "same2"]).where("id != first").select("id", "first")
+    banded = signed.select("id", F.posexplode("bands").alias("band", "hash"))
+    meeting = banded.groupBy("band", "hash").agg(F.min("id").alias("first"), F.count("*").alias("documents")).where("documents > 1")
+    met = banded.join(meeting.drop("documents"), ["band", "hash"]).where("id != first").select("id", "first").distinct()
+    # Of equal texts the first is in all their meetings and stands for the others.
+    met = stored(met.join(copies.select("id"), "id", "left_anti"), "meetings")
+    found = links_of_meetings(met, signed.select("id", "n", "bitmap").where("n > 0"), texts, shingle_words, similarity, hash_words)
+    links = stored(found.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))), "links")
+    classes = connected_components(links, "a", "b")
+    return (signed.select("id").distinct().join(classes, "id", "left")
+            .select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id")))
 
 
 def one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

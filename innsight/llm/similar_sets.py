@@ -10,12 +10,17 @@ the families whose sorted elements are intersected. Sets that earlier links join
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innsight.llm.components import connected_components
+from innsight.llm.tables import stored
+from innsight.llm.words import Words, shingle_sets
+
 TILE_BYTES = 16_000_000  # in one block
 TILE_SETS = 4000
 MOST_BITS = 1 << 13
@@ -112,3 +117,25 @@ def links_in_families(sets: DataFrame, similarity: float, payload: str, tile_byt
 
     # A tile of two blocks has rows of one side only if the other block is empty; its sets meet in their own tile.
     return dealt.groupBy("family", "band", "block", "other_band", "other_block").applyInArrow(compare, f"a {id_type}, b {id_type}")
+
+
+def links_of_meetings(meetings: DataFrame, bitmaps: DataFrame, texts: DataFrame, shingle_words: int, similarity: float,
+                      split: Callable[[np.ndarray, np.ndarray], Words]) -> DataFrame:
+    """Links as from ``links_in_families`` between texts' sets of shingles.
+
+    ``meetings`` (``id``, ``first``) joins all texts that may be alike, directly or over others; ``bitmaps`` has ``id``, ``n`` and ``bitmap``
+    of them, ``texts`` has ``id`` and ``text``. ``meetings`` is read several times.
+    """
+    id_type = texts.schema["id"].dataType.simpleString()
+    families = connected_components(meetings, "id", "first").withColumnRenamed("component", "family")
+    possible = stored(links_in_families(bitmaps.join(families, "id"), similarity, "bitmap"), "possible-links")
+    families = connected_components(possible, "a", "b").withColumnRenamed("component", "family")
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(shingle_sets(batch.column("text"), shingle_words, split))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("family"), pa.array([len(x) for x in found], pa.int64()),
+                                              pa.array([x.tobytes() for x in found], pa.binary())], ["id", "family", "n", "elements"])
+
+    sets = stored(texts.join(families, "id").mapInArrow(gather, f"id {id_type}, family {id_type}, n bigint, elements binary"), "shingle-sets")
+    return links_in_families(sets.where("n > 0"), similarity, "elements")

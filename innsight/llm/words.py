@@ -7,7 +7,7 @@ the words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -124,3 +124,12 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(size):
         out = out * np.uint64(0xD6E8FEB86659FD93) + np.where(starts + k < ends, padded[starts + k], np.uint64(0))
     return mix(out), texts
+
+
+def shingle_sets(texts: pa.Array, size: int, split: Callable[[np.ndarray, np.ndarray], Words] = hash_words) -> Iterator[np.ndarray]:
+    """For every text its distinct shingles as sorted hashes."""
+    for row, end, data, offsets in text_slices(texts):
+        runs, text = shingles(split(data, offsets), size)
+        cuts = np.searchsorted(text, np.arange(end - row + 1))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield np.unique(runs[a:b])

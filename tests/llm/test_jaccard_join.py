@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from innsight.llm import jaccard_join
+from innsight.llm.jaccard_join import blank_separated, similar_document_classes
 from innsight.llm.similar_sets import bitmap, links_in_families, tile_links
-from innsight.llm.jaccard_join import similar_document_classes
+from innsight.llm.words import shingle_sets
 
 SCHEMA = "doc_id long, text string, n long, family string"
 
@@ -89,7 +90,5 @@ def test_long_regular_words_differ():
     # Thue-Morse words, on which polynomial hashes modulo 2^64 collide.
     bits = ["ab"[bin(i).count("1") % 2] for i in range(2048)]
     word, other = "".join(bits), "".join("ba"[c == "b"] for c in bits)
-    import pyarrow as pa
-
-    first, second = jaccard_join.shingle_sets(pa.array([word, other]), 4)
+    first, second = shingle_sets(pa.array([word, other]), 4, blank_separated)
     assert first.tolist() != second.tolist()
