@@ -74,11 +74,6 @@ def floor_capped(value: Column | str, factor: float | str | Decimal, cap: Column
     return F.when(c.isNotNull() & (scaled > c), c.cast("long")).otherwise(scaled)
 
 
-def format_amount(value: Column | str, digits: int = 2) -> Column:
-    """Fixed decimals with thousands separators, e.g. 1,234.50."""
-    return F.format_number(_col(value), digits)
-
-
 def exact_floor_div(top: Column | str, bottom: Column | str) -> Column:
     """floor(top / bottom) for a non-negative top and positive bottom, in exact decimal arithmetic."""
     t = _col(top).cast("decimal(38,0)")
@@ -93,3 +88,26 @@ def half_away_quotient(num: Column | str, den: Column | str, scale: int) -> Colu
     unit = 10 ** scale
     mag = exact_floor_div(F.abs(a) * F.lit(2 * unit) + b, b * F.lit(2))
     return F.when(b > 0, F.when(a < 0, -mag).otherwise(mag))
+
+
+def half_even_quotient(num: Column | str, den: Column | str, scale: int = 0) -> Column:
+    """num / den in units of 10^-scale, rounded half to even, exact; NULL unless den > 0."""
+    a = _col(num).cast("decimal(28,0)")
+    b = _col(den).cast("decimal(28,0)")
+    top = F.abs(a) * F.lit(10 ** scale)
+    down = exact_floor_div(top, b)
+    twice = (top - down * b) * F.lit(2)
+    up = (twice > b) | ((twice == b) & (F.pmod(down, F.lit(2)) == 1))
+    mag = F.when(up, down + 1).otherwise(down)
+    return F.when(b > 0, F.when(a < 0, -mag).otherwise(mag)).cast("decimal(38,0)")
+
+
+def format_percent(num: Column | str, den: Column | str) -> Column:
+    """100 * num / den as text with two decimals, e.g. 25.04%, rounded half to even from the exact value (num not negative)."""
+    h = half_even_quotient(_col(num).cast("decimal(26,0)") * 100, den, 2)
+    return F.concat(exact_floor_div(h, F.lit(100)).cast("string"), F.lit("."), F.lpad(F.pmod(h, F.lit(100)).cast("string"), 2, "0"), F.lit("%"))
+
+
+def format_amount(num: Column | str, den: Column | str, currency: str = "₹") -> Column:
+    """num / den as a whole amount of money, e.g. ₹1,234,567, rounded half to even from the exact value."""
+    return F.concat(F.lit(currency), F.format_number(half_even_quotient(num, den), 0))

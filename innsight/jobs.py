@@ -18,11 +18,14 @@ from innsight.operators.cells import cell_kpis as compute_cell_kpis
 from innsight.operators.enrich import bookings_enriched as enrich_bookings
 from innsight.operators.enrich import inventory_enriched as enrich_inventory
 from innsight.operators.enrich import inventory_enriched_left as enrich_inventory_left
-from innsight.plans import cancellations, demand, forecast, hotels, occupancy, quality, revenue, risk, scenarios
+from innsight.operators.corrections import changed_hotels, corrected_hotels, enriched_once, replace_hotel_attributes
+from innsight.plans import (cancellations, demand, forecast, guests, history, hotels, ledger, occupancy, quality, revenue, risk,
+                            scenarios, summary)
+from innsight.sources.csv_tables import column_report, read_csv_table
 from innsight.sources.extract import ingest_extract, parse_extract, upsert_bookings
 from innsight.sources.model import StarSchema, conform, load_star_schema_model, read_table, table_path
-from innsight.sources.schema import BOOKINGS, EXTRACT, KEYS, STAR_TABLES
-from innsight.sources.storage import new_version_path, output_root, write_version
+from innsight.sources.schema import BOOKING_COLUMNS, BOOKINGS, EXTRACT, HOTELS, KEYS, STAR_TABLES
+from innsight.sources.storage import new_version_path, output_root, read_latest, write_version
 from innsight.streaming import extract_stream
 
 
@@ -321,17 +324,31 @@ def sold_vs_booked_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return quality.sold_vs_booked_reconciliation(model(spark, data_dir))
 
 
+def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.headline_figures(model(spark, data_dir))
+
+
+def guest_channel_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guests.guest_channel_switching(read_table(spark, data_dir, BOOKINGS))
+
+
 # ---- pipelines that write tables -------------------------------------------------------
 
 CELL_COLUMNS = ["property_id", "check_in_date", "room_category", "successful_bookings", "capacity",
                 "realized_rev", "occupancy", "adr", "revpar"]
 
 
+def _write_by_month(df: DataFrame, day: str, table_dir: str) -> DataFrame:
+    """Write a new version partitioned by the month of ``day``, in files of even size, and read it back without the month."""
+    table = df.withColumn("month", F.date_format(day, "yyyy-MM")).hint("rebalance", "month")
+    return df.sparkSession.read.parquet(write_version(table, table_dir, ["month"])).select(*df.columns)
+
+
 def write_cell_table(m: StarSchema, path: str) -> str:
-    """Write the per-cell KPI table at ``path``, partitioned by check-in month."""
+    """Write the per-cell KPI table at ``path``, partitioned by check-in month, in files of even size."""
     cells = compute_cell_kpis(m.inventory, m.bookings).withColumn(
         "checkin_month", F.date_format(F.trunc("check_in_date", "month"), "yyyy-MM"))
-    cells.write.mode("errorifexists").partitionBy("checkin_month").parquet(path)
+    cells.hint("rebalance", "checkin_month").write.mode("errorifexists").partitionBy("checkin_month").parquet(path)
     return path
 
 
@@ -345,25 +362,75 @@ def cell_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cell_table(spark, write_cell_table(model(spark, data_dir), path))
 
 
-def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conform the five raw tables, write them as one typed version, and return the bookings.
-
-    Alongside the tables it writes ``load_report``: per table the input and written row
-    counts and the number of key values that are NULL or repeated.
-    """
-    version = new_version_path(f"{output_root(spark, data_dir)}/star_schema")
+def _write_star_schema(spark: SparkSession, version: str, raw: dict[str, DataFrame], typed: dict[str, DataFrame]) -> DataFrame:
+    """Write the typed tables and ``load_report`` under ``version``; returns the written bookings."""
     report = []
     for name in STAR_TABLES:
-        raw = read_table(spark, data_dir, name)
-        conform(raw, name).write.mode("errorifexists").parquet(f"{version}/{name}")
+        typed[name].write.mode("errorifexists").parquet(f"{version}/{name}")
         written = spark.read.parquet(f"{version}/{name}")
         violations = key_violations(written.select(*KEYS[name]), KEYS[name]).count()
-        report.append((name, raw.count(), written.count(), violations))
+        report.append((name, raw[name].count(), written.count(), violations))
     spark.createDataFrame(report, "table_name string, input_rows long, written_rows long, key_violations long"
                           ).coalesce(1).write.parquet(f"{version}/load_report")
     return spark.read.parquet(f"{version}/{BOOKINGS}")
 
 
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conform the five raw tables, write them as one typed version, and return the bookings.
+
+    Alongside the tables it writes ``load_report``: per table the input and written row
+    counts and the number of key values that are NULL or repeated.
+    """
+    raw = {name: read_table(spark, data_dir, name) for name in STAR_TABLES}
+    return _write_star_schema(spark, new_version_path(f"{output_root(spark, data_dir)}/star_schema"), raw,
+                              {name: conform(df, name) for name, df in raw.items()})
+
+
+def load_csv_exports(spark: SparkSession, csv_dir: str, date_formats: list[str] | None = None) -> DataFrame:
+    """Load the five tables from CSV exports (``<table>.csv``), write them typed, and return the bookings.
+
+    Beside ``load_report``, ``column_report`` lists each file's columns and those missing or unexpected.
+    """
+    version = new_version_path(f"{output_root(spark, csv_dir)}/star_schema")
+    column_report(spark, csv_dir).coalesce(1).write.parquet(f"{version}/column_report")
+    typed = {name: read_csv_table(spark, csv_dir, name, date_formats) for name in STAR_TABLES}
+    return _write_star_schema(spark, version, typed, typed)
+
+
+def hotel_correction_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corrected hotel list, and replace the hotel attributes of the stored enriched bookings where they differ.
+
+    The enriched bookings are stored anew first if there are none, or if the bookings have changed since. ``hotel_changes`` lists
+    the hotels whose attributes a run changed. A run that finds no difference writes no new bookings.
+    """
+    root, bookings = output_root(spark, data_dir), read_table(spark, data_dir, BOOKINGS).select(*BOOKING_COLUMNS)
+    hotels_now = spark.read.parquet(write_version(corrected_hotels(read_table(spark, data_dir, HOTELS)), f"{root}/dim_hotels_corrected"))
+    digest = [F.count("*"), F.sum(F.xxhash64(*BOOKING_COLUMNS).cast("decimal(38,0)"))]  # the same for the same rows in any order
+    enriched = read_latest(spark, f"{root}/bookings_enriched")
+    if enriched is None or enriched.agg(*digest).first() != bookings.agg(*digest).first():
+        enriched = spark.read.parquet(write_version(enriched_once(bookings, model(spark, data_dir)), f"{root}/bookings_enriched"))
+    changes = spark.read.parquet(write_version(changed_hotels(enriched, hotels_now), f"{root}/hotel_changes"))
+    if changes.isEmpty():
+        return enriched
+    return spark.read.parquet(write_version(replace_hotel_attributes(enriched, hotels_now), f"{root}/bookings_enriched"))
+
+
+def nightly_house_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread stays over their nights, and write the ledger by month of night."""
+    nights = ledger.nightly_house_ledger(model(spark, data_dir))
+    return _write_by_month(nights, "night", f"{output_root(spark, data_dir)}/nightly_house_ledger")
+
+
+def clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write bookings without issues as the clean table, the others to quarantine, and the number of rows for each issue."""
+    root = f"{output_root(spark, data_dir)}/clean_bookings"
+    judged = spark.read.parquet(write_version(quality.clean_bookings(read_table(spark, data_dir, BOOKINGS)), f"{root}/judged"))
+    write_version(judged.where("issues = ''").drop("issues"), f"{root}/clean")
+    write_version(judged.where("issues != ''"), f"{root}/quarantine")
+    write_version(quality.issue_counts(judged), f"{root}/issue_counts")
+    return judged
+
+
 def report_jobs() -> dict:
     """Every report of a model, by name, for scheduled refreshes."""
     return {
@@ -470,12 +537,27 @@ def upsert_booking_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     Staging keeps the lines of earlier deliveries, so each merge builds on them even when their
     files are gone.
     """
+    merged = upsert_bookings(read_table(spark, data_dir, BOOKINGS), _delivered_lines(spark, data_dir))
+    path = write_version(merged, _extract_paths(spark, data_dir)["bookings"])
+    return spark.read.parquet(path)
+
+
+def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines of all deliveries so far, after taking in those that are new."""
     p = _extract_paths(spark, data_dir)
     parsed = ingest_extract(spark, read_table(spark, data_dir, EXTRACT), p["staging"], p["quarantine"])
-    staged = spark.read.schema(parsed.schema).parquet(p["staging"])
-    merged = upsert_bookings(read_table(spark, data_dir, BOOKINGS), staged)
-    path = write_version(merged, p["bookings"])
-    return spark.read.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(p["staging"])
+
+
+def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every state that each booking has had; ``history.bookings_as_of`` answers for a moment."""
+    states = history.booking_version_history(read_table(spark, data_dir, BOOKINGS), _delivered_lines(spark, data_dir))
+    return spark.read.parquet(write_version(states, f"{output_root(spark, data_dir)}/booking_versions"))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells whose bookings or revenue the delivered lines change."""
+    return history.revenue_restatement(read_table(spark, data_dir, BOOKINGS), _delivered_lines(spark, data_dir))
 
 
 def stream_extract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

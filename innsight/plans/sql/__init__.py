@@ -1,11 +1,12 @@
 """DuckDB SQL that states what each report returns, one ``<report>.sql`` file per report.
 
 The SQL reads the raw tables by their names and is used by the tests as an independent
-statement of each report's definition.
+statement of each report's definition. ``{{other_report}}`` in a file stands for that report's SQL.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -15,4 +16,7 @@ def oracle_queries() -> dict[str, str]:
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text()
-    return dict(sorted(out.items()))
+    def full(sql: str) -> str:
+        return re.sub(r"\{\{(\w+)\}\}", lambda m: f"(\n{full(out[m[1]])}\n)", sql)
+
+    return {name: full(out[name]) for name in sorted(out)}

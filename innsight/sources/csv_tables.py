@@ -1,60 +1,81 @@
-"""Reading the star-schema tables from CSV exports.
-
-Each file is read with its header and every column as text (no schema inference, which would
-cost an extra pass over the data), and columns are taken by header name, so their order in the
-file does not matter. Every declared column is then parsed leniently to its declared type:
-dates in the accepted layouts, integers and decimals in plain notation, missing-value tokens
-as NULL. The result has the columns and types of the Parquet tables, so every report runs on it
-unchanged.
+"""The star-schema tables as CSV exports: writing them, and loading them typed.
+
+Fields are quoted, with quotes inside doubled, so that commas, quotes, backslashes and line breaks survive. Files are
+read with their header and every column as text (no schema inference, which would cost an extra pass over the data),
+and columns are taken by header name. Every declared column is then parsed leniently to its declared type: text loses
+trailing blanks, marks for missing values and what the type can't hold become NULL, and no row is dropped.
+
+A quoted line break keeps a file from being split, so a large export should be a folder of many files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.functions.parse import clean_token, parse_date_token, parse_decimal_token, parse_integer_token
+from innsight.functions.parse import clean_token, parse_date_token, parse_number_lenient
+from innsight.operators.audit import list_columns
 from innsight.sources.model import StarSchema, conform
-from innsight.sources.schema import BOOKINGS, CALENDAR, HOTELS, INVENTORY, ROOMS, SCHEMAS
-
+from innsight.sources.schema import BOOKINGS, CALENDAR, HOTELS, INVENTORY, ROOMS, SCHEMAS, STAR_TABLES
 
 # Marks that exports write for a missing value; case matters.
 MISSING_MARKS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
                  "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
+QUOTING = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def csv_path(folder: str, name: str) -> str:
     """Location of one exported table: ``<folder>/<name>.csv`` (a file or a folder of parts)."""
     return f"{folder.rstrip('/')}/{name}.csv"
 
 
-def _typed(name: str, type_name: str, date_formats: list[str] | None):
-    t = clean_token(F.col(name))
+def write_csv_table(df: DataFrame, folder: str, name: str) -> None:
+    """Export a table: dates as yyyy-MM-dd; NULL is NA in text, NaN in numbers and nothing in dates."""
+    marks = {"string": "NA", "date": ""}
+    df.select(*[F.coalesce(F.col(c).cast("string"), F.lit(marks.get(kind, "NaN"))).alias(c) for c, kind in df.dtypes]
+              ).write.mode("errorifexists").options(quoteAll=True, **QUOTING).csv(csv_path(folder, name))
+
+
+def read_csv_text(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One exported table as it stands: every column as text, in the file's order; empty fields are NULL."""
+    return spark.read.options(multiLine=True, mode="PERMISSIVE", **QUOTING).csv(csv_path(folder, name))
+
+
+def _typed(name: str, type_name: str, date_formats: list[str] | None) -> Column:
     if type_name == "date":
-        return parse_date_token(t, date_formats)
-    if type_name in ("int", "bigint"):
-        return parse_integer_token(t, type_name)
-    if type_name.startswith("decimal"):
-        return parse_decimal_token(t, type_name)
+        return parse_date_token(clean_token(F.col(name)), date_formats)
+    if type_name != "string":
+        return parse_number_lenient(name, type_name)
     text = F.rtrim(F.col(name))
     return F.when(~text.isin(*MISSING_MARKS), text)
 
 
-def read_csv_table(spark: SparkSession, folder: str, name: str,
-                   date_formats: list[str] | None = None) -> DataFrame:
+def read_csv_table(spark: SparkSession, folder: str, name: str, date_formats: list[str] | None = None) -> DataFrame:
     """One exported table, typed and conformed like its Parquet counterpart.
 
     ``date_formats`` lists the date layouts of the export (Spark datetime patterns, first
     match wins); by default the layouts of delivered booking files are accepted.
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(csv_path(folder, name))
-    present = set(raw.columns)
-    typed = [
-        _typed(f.name, f.dataType.simpleString(), date_formats).cast(f.dataType).alias(f.name)
-        for f in SCHEMAS[name].fields if f.name in present
-    ]
-    extra = [F.col(c) for c in raw.columns if c not in {f.name for f in SCHEMAS[name].fields}]
-    return conform(raw.select(*typed, *extra), name)
+    raw = read_csv_text(spark, folder, name)
+    declared = {f.name: f.dataType.simpleString() for f in SCHEMAS[name].fields}
+    typed = [_typed(c, kind, date_formats).cast(kind).alias(c) for c, kind in declared.items() if c in raw.columns]
+    return conform(raw.select(*typed, *[c for c in raw.columns if c not in declared]), name)
+
+
+def column_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's columns in order, with ``finding``: expected, unexpected, or missing (declared, but not in the file)."""
+    reports = []
+    for name in STAR_TABLES:
+        declared = SCHEMAS[name].fieldNames()
+        found = list_columns(spark, read_csv_text(spark, folder, name))
+        missing = spark.createDataFrame([(None, c) for c in declared], "position int, column_name string").join(found, "column_name", "left_anti")
+        finding = F.when(F.col("position").isNull(), "missing").when(F.col("column_name").isin(declared), "expected").otherwise("unexpected")
+        reports.append(found.unionByName(missing).select(F.lit(name).alias("table_name"), "position", "column_name", finding.alias("finding")))
+    out = reports[0]
+    for report in reports[1:]:
+        out = out.unionByName(report)
+    return out
 
 
 def load_star_schema_csv(spark: SparkSession, folder: str, date_formats: list[str] | None = None) -> StarSchema:
