@@ -2,11 +2,17 @@
 
 Every line, sentence and paragraph is compared with the notices by the Dice coefficient of their sets of word
 pairs. Two sets that are alike enough are of similar size, so a passage meets only the notices within these
-bounds; the comparison joins on the size. Only Spark's column functions are used.
+bounds; the comparison joins on the size. A match also needs two thirds of the notice's word pairs, so texts and
+passages without any of a few telling words are left aside unsplit. Only Spark's column functions are used.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +77,25 @@ def _pairs(words: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_words(notices: list[tuple[str, str]], similarity: float) -> list[str]:
+    """Words of which every match of a notice has one, preferably long ones.
+
+    A match lacks so few of a notice's pairs that, of any pairs more than these, one is there. Words are chosen until so
+    many pairs of every notice hold one.
+    """
+    chosen: list[str] = []
+    for _, text in sorted(notices, key=lambda n: len(n[1])):
+        words = re.findall(r"[^\W_]+", text.lower())
+        pairs = set(zip(words, words[1:]))
+        enough = len(pairs) - math.ceil(similarity / (2 - similarity) * len(pairs) - 1e-9) + 1
+        for word in sorted(set(words), key=lambda w: (-len(w), w)):
+            if sum(any(w in chosen for w in pair) for pair in pairs) >= enough:
+                break
+            if word not in chosen:
+                chosen.append(word)
+    return chosen
+
+
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     notices: list[tuple[str, str]] | None = None, similarity: float = SIMILARITY) -> DataFrame:
     """One row per passage that matches: id, ``passage`` (as in the text), ``licence`` and ``similarity``.
@@ -85,12 +110,14 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     n = F.size("notice_pairs")
     by_size = book.select("licence", "notice_pairs", F.explode(F.sequence(
         F.greatest(F.lit(1), F.ceil(n * least - 1e-9).cast("int")), F.floor(n / least + 1e-9).cast("int"))).alias("size"))
-    longest = 2 * max(len(text) for _, text in notices or NOTICES) / least  # characters; blanks may be repeated
+    told = telling_words(notices or NOTICES, similarity)
+
+    def may_match(c: Column) -> Column:
+        return let(F.lower(c), lambda low: reduce(or_, [low.contains(w) for w in told], F.lit(False)))
 
     text = column(text_col)
     passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"), F.split(text, r"(?<=[.!?])\s+|\n[ \t\r]*\n")))
-    short = (docs.select(column(id_col).alias("id"), F.explode(F.filter(
-        passages, lambda p: F.length(F.regexp_replace(p, r"\s+", " ")) <= longest)).alias("passage")))
+    short = docs.where(may_match(text)).select(column(id_col).alias("id"), F.explode(F.filter(passages, may_match)).alias("passage"))
     paired = short.select("id", "passage", let(_normal_words(F.col("passage")), lambda w: F.when(F.size(w) > 1, _pairs(w))).alias("pairs"))
     compared = paired.withColumn("size", F.size("pairs")).join(F.broadcast(by_size), "size")  # a few hundred rows
     dice = 2 * F.size(F.array_intersect("pairs", "notice_pairs")) / (F.size("pairs") + F.size("notice_pairs"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.tables import column, let, stored, whole_row
+from innsight.llm.tables import column, let, repeated_ids, stored, whole_row
 
 
 def _filled(lines: Column, numbers: Column) -> Column:
@@ -33,7 +33,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A text that repeats nothing stays as it is, byte for byte; one whose lines are all repeated becomes
     empty. Null texts stay null. A single line is never removed for itself. The first occurrence of every
     line stays, but a passage that is first in a text can lose lines to a longer one that is copied there.
-    Rows that share an id count as one document; ids must not be null.
+    Rows that share an id, and rows without one, stay as they are; other texts can repeat them.
     """
     texts = docs.select(column(id_col).alias("id"), F.split(column(text_col), "\n").alias("lines"))
     chunks = let(F.col("lines"), lambda lines: let(_filled(lines, _numbers(lines)), lambda filled: F.transform(
@@ -60,6 +60,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return let(kept, lambda kept: F.when(F.size(_filled(lines, kept)) > 0, F.transform(kept, lambda i: F.get(lines, i)))
                    .otherwise(F.array().cast("array<string>")))
 
+    gone = gone.join(repeated_ids(docs, id_col), "id", "left_anti")
     rows = docs.select(column(id_col).alias("id"), whole_row(docs).alias("row")).join(gone, "id", "left")
     text = F.col("row").getField(text_col)
     left = F.when(F.col("gone").isNotNull(), let(F.split(text, "\n"), lambda lines: let(without(lines, F.col("gone")), lambda kept: F.struct(

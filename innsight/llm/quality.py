@@ -111,7 +111,7 @@ def _centre_and_spread(rows: DataFrame) -> DataFrame:
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                      source_col: str = "source") -> DataFrame:
-    """One row per document: its id, its counts, ``base_failed``, ``distance`` and ``kept``.
+    """One row for each row of ``docs``: its id, its counts, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed``: fewer than ten words, or over a fifth of them in repeated windows of five. The
     others are kept unless their distance from the ordinary texts of their language and source is above
@@ -122,15 +122,17 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     counts = counts.select(column(id_col).alias("id"), column(lang_col).alias("lang"), column(source_col).alias("source"),
                            "n_words", "word_chars", "n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
-    counts = stored(counts.withColumn("base_failed", failed), "statistics")
+    # Numbered once they are written, so that repeated ids don't meet each other.
+    counts = stored(counts.withColumn("base_failed", failed).withColumn("row", F.monotonically_increasing_id()), "statistics")
+    named = lambda g: F.to_json(g, {"ignoreNullFields": "false"})
     group = F.struct(F.col("lang"), F.col("source"))
     measured = counts.where("not base_failed")
     large = (measured.groupBy(group.alias("g")).agg(F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP)
-             .select(F.to_json("g").alias("part")))
-    vectors = (measured.select("id", F.to_json(group).alias("own"), F.to_json(F.struct("lang")).alias("shared"),
+             .select(named("g").alias("part")))
+    vectors = (measured.select("row", named(group).alias("own"), named(F.struct("lang")).alias("shared"),
                                F.array(*[make() for make, _ in FEATURES.values()]).alias("vector"))
                .join(large.withColumn("own", F.col("part")), "own", "left")
-               .select("id", F.coalesce("part", "shared").alias("part"), "vector"))
+               .select("row", F.coalesce("part", "shared").alias("part"), "vector"))
     vectors = stored(vectors, "vectors")
 
     d = len(FEATURES)
@@ -141,7 +143,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         far = vectors.join(fit, "part").select("part", "vector", _distance("vector", "mean", "factor").alias("far"))
         half = far.groupBy("part").agg(F.percentile_approx("far", 0.5).alias("half"))
         fit = stored(_centre_and_spread(far.join(half, "part").where("far <= half")), "fit")
-    distances = vectors.join(fit, "part").select("id", F.sqrt(_distance("vector", "mean", "factor")).alias("distance"))
-    return (counts.join(distances, "id", "left")
+    distances = vectors.join(fit, "part").select("row", F.sqrt(_distance("vector", "mean", "factor")).alias("distance"))
+    return (counts.join(distances, "row", "left")
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
-            .drop("lang", "source").withColumnRenamed("id", id_col))
+            .drop("lang", "source", "row").withColumnRenamed("id", id_col))

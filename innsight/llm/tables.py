@@ -25,6 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def repeated_ids(docs: DataFrame, id_col: str) -> DataFrame:
+    """``id``: the ids that stand on several rows."""
+    return docs.groupBy(column(id_col).alias("id")).agg(F.count("*").alias("n")).where("n > 1").select("id")
+
+
 def column(name: str) -> Column:
     """The column of exactly that name, dots and spaces included."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -2,7 +2,8 @@
 
 The vocabulary's split pattern always splits before a blank that follows a visible character. Texts are cut
 there, the distinct pieces are laid end to end as one text, and its ids are dealt back to the pieces by their
-length in bytes. The ids are those that encoding each whole text gives.
+length in bytes. The ids are those that encoding each whole text gives. The marker for the end of a text, where a
+text holds it, is one token.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import tiktoken
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+END_MARKER = "<|endoftext|>"  # its id is the next one after the vocabulary's
+
 _VISIBLE = np.zeros(256, bool)  # ASCII characters that are no blanks
 _VISIBLE[33:127] = True
 _BLANK = np.zeros(256, bool)
@@ -27,13 +30,15 @@ class PieceTokenizer:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.size = max(ids.values()) + 1
+        marker = max(ids.values()) + 1
+        self.size = marker + 1
         self.bytes_of = np.zeros(self.size, np.int64)
         self.bytes_of[list(ids.values())] = [len(token) for token in ids]
-        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={})
+        self.bytes_of[marker] = len(END_MARKER)
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={END_MARKER: marker})
 
     def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text.decode()), np.uint32)
+        return np.array(self.encoding.encode(text.decode(), allowed_special="all"), np.uint32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice in a row, and the texts' bounds in them."""

@@ -60,7 +60,9 @@ class FactorizationMachine:
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
-    """Fit to texts given as arrays of buckets, by Adam on the logistic loss with weight decay."""
+    """Fit to texts given as arrays of buckets, by Adam on the logistic loss with weight decay. Without texts all scores are 0.5."""
+    if not rows:
+        return FactorizationMachine(np.full(BUCKETS, -1, np.int64), 0.0, np.zeros(0), np.zeros((0, FACTORS)))
     text = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
     bucket = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
     n1, n0 = max(1, int(labels.sum())), max(1, int((1 - labels).sum()))

@@ -131,7 +131,7 @@ def test_contamination_reports_words_and_places(spark, docs, texts, empty):
 
 def test_a_window_around_shorter_matches_is_one_whole_range():
     words = "a b c d e f g h i j k l m".split()
-    finder = contamination.automaton([("7", " ".join(words)), ("7", "b c"), ("7", "f g h")])
+    finder = contamination.Finder([("7", " ".join(words)), ("7", "b c"), ("7", "f g h")])
     n_words, hits = contamination.find_hits(" ".join(words), finder)
     assert n_words == 13 and [(h["first_word"], h["end_word"]) for h in hits] == [(0, 13)]
 
@@ -140,13 +140,12 @@ def test_contamination_in_several_blocks_is_the_same(spark, docs, texts, monkeyp
     items = spark.createDataFrame([(i, " ".join(texts[i].split()[5:35])) for i in range(4)], "item_id int, text string")
     rows = lambda: sorted((r["doc_id"], r["n_hit"], r["items"]) for r in contamination.benchmark_overlap(docs, items).collect())
     whole = rows()
-    monkeypatch.setattr(contamination, "BLOCK_CHARS", 200)
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", 40)
     assert rows() == whole
 
 
 def test_token_ids_are_those_of_whole_texts():
     whole = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
-    whole.encode_special_tokens = True
     odd = ["", None, " ", "  a  b  ", "a\n\n b \n", "é è\u0085 x", "<|endoftext|> x", "日本 語 \t\r\n x", "a　b c  d", prose(1, 300)]
     _, _, data, offsets = next(text_slices(pa.array(odd)))
     ids, bounds = PieceTokenizer(f"{TOKENIZERS}/byte_bpe_50k.tiktoken").encode(data, offsets)
