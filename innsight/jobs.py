@@ -22,10 +22,11 @@ from innsight.operators.corrections import changed_hotels, corrected_hotels, enr
 from innsight.plans import (cancellations, demand, forecast, guests, history, hotels, ledger, occupancy, quality, revenue, risk,
                             scenarios, summary)
 from innsight.sources.csv_tables import column_report, read_csv_table
-from innsight.sources.extract import ingest_extract, parse_extract, upsert_bookings
+from innsight.sources.deliveries import merge_deliveries, update_cells
+from innsight.sources.extract import ingest_extract
 from innsight.sources.model import StarSchema, conform, load_star_schema_model, read_table, table_path
-from innsight.sources.schema import BOOKING_COLUMNS, BOOKINGS, EXTRACT, HOTELS, KEYS, STAR_TABLES
-from innsight.sources.storage import new_version_path, output_root, read_latest, write_version
+from innsight.sources.schema import BOOKING_COLUMNS, BOOKINGS, EXTRACT, HOTELS, INVENTORY, KEYS, STAR_TABLES
+from innsight.sources.storage import MonthlyTable, new_version_path, output_root, read_latest, source_signature, write_version
 from innsight.streaming import extract_stream
 
 
@@ -145,15 +146,19 @@ def cancellation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations.cancellation_by_city(model(spark, data_dir))
 
 
-def cancellation_city_platform_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs in a session of its own that tells column names apart by case, so that the result,
-    which has a column for every spelling of a platform, can be written."""
+def _telling_case_apart(spark: SparkSession) -> SparkSession:
+    """A session of its own, with the same settings, that tells column names apart by case."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key):
             session.conf.set(key, value)
     session.conf.set("spark.sql.caseSensitive", "true")
-    return cancellations.cancellation_city_platform_pivot(model(session, data_dir))
+    return session
+
+
+def cancellation_city_platform_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result has a column for every spelling of a platform, which only such a session can write."""
+    return cancellations.cancellation_city_platform_pivot(model(_telling_case_apart(spark), data_dir))
 
 
 def platform_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,6 +489,15 @@ def report_jobs() -> dict:
         "demand_uplift_projection": scenarios.demand_uplift_projection,
         "city_revenue_projection": scenarios.city_revenue_projection,
         "cancellation_savings": scenarios.cancellation_savings,
+        "unusual_occupancy_nights": occupancy.unusual_occupancy_nights,
+        "revenue_change_drivers": revenue.revenue_change_drivers,
+        "headline_figures": summary.headline_figures,
+        "nightly_house_ledger": ledger.nightly_house_ledger,
+        "booking_key_audit": lambda m: quality.booking_key_audit(m.bookings),
+        "dimension_key_audit": quality.dimension_key_audit,
+        "orphan_key_report": quality.orphan_key_report,
+        "room_key_audit": quality.room_key_audit,
+        "sold_vs_booked_reconciliation": quality.sold_vs_booked_reconciliation,
         "hotel_scorecard": hotels.hotel_scorecard,
         "hotel_performance_quadrant": hotels.hotel_performance_quadrant,
         "property_rating_trend": hotels.property_rating_trend,
@@ -491,6 +505,20 @@ def report_jobs() -> dict:
     }
 
 
+def _write_reports(m: StarSchema, pivot: DataFrame, version: str, written: list[tuple[str, str, int]]) -> DataFrame:
+    """Write every report of ``m``, and ``pivot``, under ``version``; returns a row for each: its name, folder and row count.
+
+    ``written`` has the rows of what is there already.
+    """
+    spark = m.bookings.sparkSession
+    for name, report in {**{name: fn(m) for name, fn in report_jobs().items()}, "cancellation_city_platform_pivot": pivot}.items():
+        path = f"{version}/{name}"
+        report.write.mode("errorifexists").parquet(path)
+        written.append((name, path, report.sparkSession.read.parquet(path).count()))
+    spark.createDataFrame(written, "report string, path string, rows long").coalesce(1).write.parquet(f"{version}/_refresh_summary")
+    return spark.read.parquet(f"{version}/_refresh_summary")
+
+
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the cell table and every report from the current tables, one folder each.
 
@@ -499,20 +527,9 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     m = model(spark, data_dir)
     version = new_version_path(f"{output_root(spark, data_dir)}/reports")
-    cell_path = write_cell_table(m, f"{version}/cell_kpis")
-    shared = replace(m, cell_table=read_cell_table(spark, cell_path))
-    written = [("cell_kpis", cell_path, shared.cell_table.count())]
-    for name, fn in report_jobs().items():
-        path = f"{version}/{name}"
-        fn(shared).write.mode("errorifexists").parquet(path)
-        written.append((name, path, spark.read.parquet(path).count()))
-    pivot = cancellation_city_platform_pivot(spark, data_dir)
-    path = f"{version}/cancellation_city_platform_pivot"
-    pivot.write.mode("errorifexists").parquet(path)
-    written.append(("cancellation_city_platform_pivot", path, pivot.sparkSession.read.parquet(path).count()))
-    summary = spark.createDataFrame(written, "report string, path string, rows long")
-    summary.coalesce(1).write.parquet(f"{version}/_refresh_summary")
-    return spark.read.parquet(f"{version}/_refresh_summary")
+    path = write_cell_table(m, f"{version}/cell_kpis")
+    cells = read_cell_table(spark, path)
+    return _write_reports(replace(m, cell_table=cells), cancellation_city_platform_pivot(spark, data_dir), version, [("cell_kpis", path, cells.count())])
 
 
 def _extract_paths(spark: SparkSession, data_dir: str) -> dict:
@@ -531,15 +548,37 @@ def ingest_booking_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_extract(spark, read_table(spark, data_dir, EXTRACT), p["staging"], p["quarantine"])
 
 
+def _merge(spark: SparkSession, data_dir: str) -> MonthlyTable:
+    """The bookings table with all lines delivered so far."""
+    source = source_signature(spark, table_path(data_dir, BOOKINGS))
+    return merge_deliveries(spark, read_table(spark, data_dir, BOOKINGS), source, _delivered_lines(spark, data_dir), _extract_paths(spark, data_dir)["bookings"])
+
+
 def upsert_booking_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all lines delivered so far into the bookings table and publish it as a new version.
+    """Merge the delivered lines into the bookings table, rewriting only the check-in months that they touch.
 
     Staging keeps the lines of earlier deliveries, so each merge builds on them even when their
-    files are gone.
+    files are gone. A delivery that was merged before changes no file.
     """
-    merged = upsert_bookings(read_table(spark, data_dir, BOOKINGS), _delivered_lines(spark, data_dir))
-    path = write_version(merged, _extract_paths(spark, data_dir)["bookings"])
-    return spark.read.parquet(path)
+    return _merge(spark, data_dir).read(spark, read_table(spark, data_dir, BOOKINGS).select(*BOOKING_COLUMNS).schema)
+
+
+def delivery_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered lines, update the stored cell table where they touch it, and write the reports anew from both.
+
+    Returns the cell table. Without new lines nothing is written.
+    """
+    root, merged, m = output_root(spark, data_dir), _merge(spark, data_dir), model(spark, data_dir)
+    raw = read_table(spark, data_dir, BOOKINGS)
+    table, changed = update_cells(spark, m.inventory, source_signature(spark, table_path(data_dir, INVENTORY)), raw, merged, f"{root}/delivered_cells")
+    cells = table.read(spark, compute_cell_kpis(m.inventory, m.bookings).schema)
+    if changed:
+        def with_deliveries(session: SparkSession) -> StarSchema:
+            return replace(model(session, data_dir), bookings=conform(merged.read(session, raw.select(*BOOKING_COLUMNS).schema), BOOKINGS))
+
+        pivot = cancellations.cancellation_city_platform_pivot(with_deliveries(_telling_case_apart(spark)))
+        _write_reports(replace(with_deliveries(spark), cell_table=cells), pivot, new_version_path(f"{root}/reports"), [])
+    return cells
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:

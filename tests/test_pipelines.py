@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from innsight.plans.sql import oracle_queries
 from innsight.sources.extract import ingest_extract, parse_extract, upsert_bookings
 from innsight.sources.model import read_table
 from innsight.sources.schema import BOOKING_COLUMNS, STAR_TABLES
+from innsight.sources.storage import output_root
 
 
 def _rows(df):
@@ -73,15 +77,36 @@ def test_upsert_is_idempotent_and_counts_add_up(spark, tiny_dir):
     assert len(b1) == 1 and b1[0][BOOKING_COLUMNS.index("booking_status")] == "Cancelled"
 
 
-def test_upsert_job_publishes_a_new_version_each_run(spark):
+def test_a_delivery_that_was_merged_before_changes_no_file(spark):
     d = data_folder("odd")
     a = jobs.upsert_booking_extract(spark, d)
     b = jobs.upsert_booking_extract(spark, d)
-    assert a.inputFiles()[0].rsplit("/v=", 1)[0] == b.inputFiles()[0].rsplit("/v=", 1)[0]
-    assert set(a.inputFiles()).isdisjoint(b.inputFiles())
+    assert sorted(a.inputFiles()) == sorted(b.inputFiles())
     assert mismatches(_rows(a), _rows(b)) == []
 
 
+def test_a_small_delivery_reaches_the_reports_and_leaves_other_months_alone(spark, scratch, tiny_dir):
+    """The delivered line is made up for the test: booking B10, of April, is cancelled late."""
+    folder = f"{scratch}/late"
+    shutil.copytree(tiny_dir, folder)
+    late = {c: None for c in pq.read_schema(f"{tiny_dir}/booking_extract.parquet").names} | dict(
+        source_file="late.csv", line_no=2, received_at=dt.datetime(2025, 7, 9, tzinfo=dt.UTC), booking_id="b10", property_id="2", check_in_date="2025-04-05",
+        booking_date="2025-03-29", room_category="RT2", booking_platform="direct web", booking_status="Cancelled", revenue_generated="7000", revenue_realized="2800")
+    before = jobs.delivery_to_reports(spark, folder)
+    old_files, old_bookings = set(before.inputFiles()), set(jobs.upsert_booking_extract(spark, folder).inputFiles())
+    schema = pq.read_schema(f"{tiny_dir}/booking_extract.parquet")
+    pq.write_table(pa.Table.from_pylist([late], schema=schema), f"{folder}/booking_extract.parquet")
+    after = jobs.delivery_to_reports(spark, folder)
+    cell = "property_id = 2 and check_in_date = '2025-04-05'"
+    assert [r.realized_rev for r in before.where(cell).collect()] == [7000] and [r.realized_rev for r in after.where(cell).collect()] == [2800]
+    for old, new in ((old_files, set(after.inputFiles())), (old_bookings, set(jobs.upsert_booking_extract(spark, folder).inputFiles()))):
+        assert all("month=2025-04" in f for f in old - new) and old - new and any("month=2025-03" in f for f in old & new)
+    reports = sorted(glob.glob(f"{output_root(spark, folder)}/reports/v=*"))
+    rate = lambda version: {r.booking_platform: r for r in spark.read.parquet(f"{version}/cancellation_by_platform").collect()}["direct web"]
+    assert len(reports) == 2 and rate(reports[0]) != rate(reports[1])
+    assert set(jobs.delivery_to_reports(spark, folder).inputFiles()) == set(after.inputFiles()) and len(glob.glob(f"{output_root(spark, folder)}/reports/v=*")) == 2
+
+
 def test_a_second_delivery_builds_on_the_first(spark, scratch, tiny_dir):
     """The first delivery's file is gone by the time the second one is merged."""
     folder = f"{scratch}/deliveries"
