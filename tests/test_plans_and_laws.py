@@ -128,6 +128,7 @@ def test_guest_value_tiers_at_exact_boundaries(spark):
         booking("B1", D(2025, 5, 1), "Checked Out", 100, 2),      # 60 days: lapsing
         booking("B2", D(2025, 5, 1), "Checked Out", 100, 2),      # 200 = the mean: medium
         booking("C1", D(2025, 4, 30), "Checked Out", 400, 3),     # 61 days, 400 = twice the mean
+        booking("C1", D(2025, 4, 30), "checked out ", 0, 3),      # the same stay again
         booking("D1", D(2025, 6, 30), "No Show", 100, 4),
         booking("N1", D(2025, 6, 30), "Checked Out", 10000, None),  # no guest id: not a guest
     ]
@@ -139,7 +140,7 @@ def test_guest_value_tiers_at_exact_boundaries(spark):
         1: (1, 30, "active", "one-time", "low", "new"),
         2: (2, 60, "lapsing", "returning", "medium", "loyal"),
         3: (1, 61, "dormant", "one-time", "high", "at risk"),
-        4: (1, 0, "active", "one-time", "low", "new"),
+        4: (0, 0, "active", "none", "low", "new"),  # a no-show is no stay
     }
 
 
