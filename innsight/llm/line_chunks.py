@@ -1,18 +1,24 @@
 """Removal of multi-line passages that repeat across a corpus.
 
-From every line on, the line and the next one that isn't blank are a chunk. Chunks overlap, so a passage of
-two lines or more that is copied between texts has all its chunks in both, whatever stands around it. Of every
-chunk that occurs more than once the first occurrence (smallest id, then position) stays; the lines of the
-others go once their bytes have been compared with it. Only Spark's column functions are used.
+A rolling hash over the hashes of three lines decides where chunks start, so a copied passage is cut at the same
+lines wherever it stands, and long copies are found by few chunks. What lies at the edges of a copied chunk, and
+passages too short to hold one, are found by pairs: every line and the next one that isn't blank. Of every chunk or
+pair that occurs more than once the first occurrence (smallest id, then position) stays; the lines of the others go
+once their bytes have been compared with it. Only Spark's column functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.tables import column, let, repeated_ids, stored, whole_row
 
+CHUNK_LINES = 8  # the mean length of a chunk
+ROLLED_LINES = 3
+
 
 def _filled(lines: Column, numbers: Column) -> Column:
     """Those of the line ``numbers`` whose lines aren't blank."""
@@ -27,6 +33,40 @@ def _chunk(lines: Column, start: Column, size: Column) -> Column:
     return F.array_join(F.slice(lines, start + 1, size), "\n")
 
 
+def _starts(hashes: Column) -> Column:
+    """Places where chunks start: the first, and those where the rolling hash of the lines from there on says so."""
+
+    def rolled(k: Column) -> Column:
+        turned = [F.shiftleft(h, i).bitwiseOR(F.shiftrightunsigned(h, 64 - i)) if i else h
+                  for i, h in enumerate(F.coalesce(F.get(hashes, k + i), F.lit(0).cast("long")) for i in range(ROLLED_LINES))]
+        return reduce(Column.bitwiseXOR, turned)
+
+    return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda k: (k == 0) | (F.pmod(rolled(k), F.lit(CHUNK_LINES)) == 0))
+
+
+def _chunks_and_pairs(lines: Column) -> Column:
+    """``start``, ``size`` and ``hash`` of chunks of three lines or more (``whole``) and of all pairs; ``chunk`` says in which
+    chunk they lie, null for a pair across two."""
+
+    def cut(filled: Column, starts: Column) -> Column:
+        def run(first: Column, last: Column, chunk: Column, whole: bool = False) -> Column:
+            return let(F.get(filled, first), lambda start: let(F.get(filled, last) - start + 1, lambda size: F.struct(
+                start.alias("start"), size.alias("size"), F.xxhash64(_chunk(lines, start, size)).alias("hash"), chunk.cast("int").alias("chunk"),
+                F.lit(whole).alias("whole"))))
+
+        def of_chunk(first: Column, j: Column) -> Column:
+            last = F.coalesce(F.get(starts, j + 1), F.size(filled)) - 1
+            return let(last, lambda last: F.concat(
+                F.when(last > first + 1, F.array(run(first, last, first, whole=True))).otherwise(F.array()),
+                F.when(last > first, F.transform(F.sequence(first, last - 1), lambda k: run(k, k + 1, first))).otherwise(F.array()),
+                F.when(last < F.size(filled) - 1, F.array(run(last, last + 1, F.lit(None)))).otherwise(F.array())))
+
+        return F.flatten(F.transform(starts, of_chunk))
+
+    return let(_filled(lines, _numbers(lines)), lambda filled: F.when(F.size(filled) > 1, let(
+        _starts(F.transform(filled, lambda i: F.xxhash64(F.get(lines, i)))), lambda starts: cut(filled, starts))))
+
+
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated chunks removed from the text, and ``removed_lines``, their number of lines.
 
@@ -36,15 +76,15 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Rows that share an id, and rows without one, stay as they are; other texts can repeat them.
     """
     texts = docs.select(column(id_col).alias("id"), F.split(column(text_col), "\n").alias("lines"))
-    chunks = let(F.col("lines"), lambda lines: let(_filled(lines, _numbers(lines)), lambda filled: F.transform(
-        F.slice(filled, 1, F.greatest(F.size(filled) - 1, F.lit(0))), lambda start, k: let(F.get(filled, k + 1) - start + 1, lambda size: F.struct(
-            start.alias("start"), size.alias("size"), F.xxhash64(_chunk(lines, start, size)).alias("hash"))))))
-    placed = texts.select("id", F.explode(chunks).alias("c")).select(F.struct("id", "c.start").alias("at"), "c.size", "c.hash")
+    placed = (texts.select("id", F.explode(_chunks_and_pairs(F.col("lines"))).alias("c"))
+              .select(F.struct("id", "c.start").alias("at"), "c.size", "c.hash", "c.chunk", "c.whole"))
 
-    # Only hashes are shuffled until it is known which chunks repeat.
+    # Only hashes are shuffled until it is known which chunks repeat. Pairs in a chunk that is a copy go with it.
     firsts = placed.groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
-    marked = (placed.join(firsts, "hash").groupBy(F.col("at.id").alias("id"))
-              .agg(F.collect_list(F.struct("at", "size", "hash", "first")).alias("marked")))
+    copied = F.max(F.col("whole") & (F.col("at") != F.col("first"))).over(Window.partitionBy("id", "chunk"))
+    marked = (placed.join(firsts, "hash").withColumn("id", F.col("at.id")).repartition("id").withColumn("copied", copied)
+              .where("whole or chunk is null or not copied")
+              .groupBy("id").agg(F.collect_list(F.struct("at", "size", "hash", "first")).alias("marked")))
     copies = stored(texts.join(marked, "id").select("lines", F.explode("marked").alias("m"))
                     .select("m.*", _chunk(F.col("lines"), F.col("m.at.start"), F.col("m.size")).alias("chunk"))
                     .where(F.xxhash64("chunk") == F.col("hash")), "repeated-chunks")

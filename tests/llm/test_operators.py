@@ -107,6 +107,30 @@ def test_short_passages_between_different_lines_are_removed_once(spark):
     assert left[80] == ("a\na", 2) and left[82] == (texts[82], 0)  # a single line isn't removed
 
 
+def test_line_removal_matches_brute_force_over_all_pairs(spark):
+    rng = random.Random(5)
+    pool = [[f"line {n} {k}" for k in range(rng.randint(2, 40))] for n in range(12)]
+    texts = []
+    for i in range(60):  # passages, parts of passages and runs of one line, between lines of their own
+        lines = []
+        for j in range(rng.randint(0, 4)):
+            passage = rng.choice(pool)
+            a = rng.randrange(len(passage))
+            lines += [f"own {i} {j}", *passage[a:a + rng.choice([2, 5, 50])], *[""] * rng.randint(0, 1), *["same"] * rng.choice([0, 0, 1, 5])]
+        texts.append("\n".join(lines))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    seen, want = {}, {}
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        filled = [k for k, line in enumerate(lines) if line.strip()]
+        for a, b in zip(filled, filled[1:]):
+            doc, first = seen.setdefault("\n".join(lines[a:b + 1]), (i, a))
+            gone |= set(range(a if doc < i else max(a, first + b - a + 1), b + 1)) if (doc, first) != (i, a) else set()
+        kept = [k for k in range(len(lines)) if k not in gone]
+        want[i] = "\n".join(lines[k] for k in kept) if not gone or any(lines[k].strip() for k in kept) else ""
+    assert {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()} == want
+
+
 def test_sentence_spans_remove_the_shared_passage_once(docs, texts, empty):
     rows = sentence_spans.remove_repeated_spans(docs).collect()
     left = {r["doc_id"]: r["text"] for r in rows}
@@ -239,6 +263,20 @@ def test_unwanted_addresses_of_every_category_are_blocked(spark):
     assert found == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
 
 
+def test_indexed_rules_judge_like_all_rules_on_every_url(spark):
+    assert all(rule.words for rule in url_rules.UNWANTED)  # none has to run on every address
+    rng = random.Random(3)
+    parts = "free spins bets casino megacasino online-pharmacy sex education ads shop xxx news link exchange a porno no-deposit bonus".split()
+    urls = [f"http://{rng.choice(parts)}{rng.choice('.-')}{rng.choice(parts)}.example/{rng.choice(parts)}{rng.choice('/-_')}{rng.choice(parts)}" for _ in range(400)]
+
+    def best(url):
+        fits = [(-rule.strength, rule.name, rule.verdict) for rule in url_rules.UNWANTED if re.search(rule.pattern, url[7:])]
+        return min(fits)[1:] if fits else (None, "allow")
+
+    found = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), url_rules.UNWANTED).collect()
+    assert {r["url"]: (r["rule"], r["verdict"]) for r in found} == {u: best(u) for u in urls}
+
+
 def test_toxicity_is_learned_for_held_out_texts(spark):
     insult = lambda i: prose(i, 60) + f" grumblor{'abcdefgh'[i % 8]} nastifax."  # made-up insults
     rows = [(i, insult(i) if i % 4 == 0 else prose(i, 60), int(i % 4 == 0)) for i in range(800)]
