@@ -19,8 +19,8 @@ from innsight.operators.enrich import bookings_enriched as enrich_bookings
 from innsight.operators.enrich import inventory_enriched as enrich_inventory
 from innsight.operators.enrich import inventory_enriched_left as enrich_inventory_left
 from innsight.operators.corrections import changed_hotels, corrected_hotels, enriched_once, replace_hotel_attributes
-from innsight.plans import (cancellations, demand, forecast, guests, history, hotels, ledger, occupancy, quality, revenue, risk,
-                            scenarios, summary)
+from innsight.plans import (cancellations, demand, forecast, guests, history, hotels, ledger, occupancy, pricing, quality, revenue,
+                            risk, scenarios, summary)
 from innsight.sources.csv_tables import column_report, read_csv_table
 from innsight.sources.deliveries import merge_deliveries, update_cells
 from innsight.sources.extract import ingest_extract
@@ -630,3 +630,12 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = write_version(risk.score_bookings(fitted, score).select("booking_id", "probability"),
                          f"{root}/cancellation_scores")
     return spark.read.parquet(path)
+
+
+def booking_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the price model on check-ins before June, save it, and write and return what later bookings should cost."""
+    root = output_root(spark, data_dir)
+    priced = pricing.priced_bookings(read_table(spark, data_dir, BOOKINGS), model(spark, data_dir).hotels)
+    before, after = risk.split_by_cutoff(priced)
+    trained = pricing.train_price_model(before, new_version_path(f"{root}/price_model"))
+    return spark.read.parquet(write_version(trained.expected_revenue(after), f"{root}/expected_prices"))

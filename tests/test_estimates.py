@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from compare import duckdb_rows
 from conftest import data_folder
 from innsight import jobs
-from innsight.plans import risk
+from innsight.plans import pricing, risk
 from innsight.plans.forecast import forecast_occupancy, weekly_occupancy
 from innsight.sources.model import load_star_schema_model
 
@@ -123,6 +123,41 @@ def test_cancellation_model_ranks_and_calibrates_held_out_rows(spark):
             assert abs(group["p"].mean() - group["label"].mean()) <= 0.05
 
 
+def test_expected_prices_are_near_held_out_ones(spark):
+    d = data_folder("sf0.01")
+    columns, rows = duckdb_rows(d, """
+        WITH b AS (SELECT *, coalesce(upper(trim(room_category)), '') AS room FROM fact_bookings WHERE revenue_generated > 0),
+        m AS (SELECT room, avg(revenue_generated) AS mean FROM b WHERE check_in_date < DATE '2025-06-01' GROUP BY room)
+        SELECT count(*), avg(abs(revenue_generated - mean)), avg(revenue_generated) FROM b JOIN m USING (room) WHERE check_in_date >= DATE '2025-06-01'""")
+    scores = jobs.booking_price_model(spark, d)
+    assert scores.columns == ["booking_id", "revenue_generated", "expected_revenue"]
+    n, error, mean, least = scores.agg(F.count("*"), F.avg(F.abs(F.col("expected_revenue") - F.col("revenue_generated"))),
+                                       F.avg("expected_revenue"), F.min("expected_revenue")).first()
+    assert n == rows[0][0] and least > 0
+    assert error <= 0.6 * rows[0][1] and abs(mean / rows[0][2] - 1) <= 0.05, (error, mean, rows)
+
+
+def test_a_hotels_mean_leaves_out_the_bookings_own_fold(spark, scratch):
+    rows = [(1, 0, "RT1", 300), (1, 0, "RT1", 100), (1, 1, "RT1", 50), (2, 1, "RT1", 350)]
+    priced = spark.createDataFrame(rows, "property_id long, fold int, room string, revenue_generated int")
+    found = {(r["property_id"], r["fold"]): (r["hotel_level"], r["hotel_bookings"]) for r in pricing.hotel_levels(priced, pricing.room_means(priced)).collect()}
+    # The mean price is 200, so the multiples are 1.5, 0.5, 0.25 and 1.75; ten usual bookings are added to each hotel.
+    assert found == {(1, 0): (10.25 / 11, 1), (1, 1): (1, 2), (1, -1): (12.25 / 13, 3), (2, 1): (1, 0), (2, -1): (11.75 / 11, 1)}
+
+
+def test_prices_of_unknown_hotels_rooms_and_missing_values(spark, scratch):
+    bookings = "booking_id string, property_id long, booking_date date, check_in_date date, checkout_date date, no_guests int, room_category string, booking_platform string, revenue_generated int"
+    day = datetime.date(2025, 5, 1)
+    known = spark.createDataFrame([(f"b{i}", i % 3, day, day, day + datetime.timedelta(days=1 + i % 2), 2, "RT1 ", "web", 1000 * (1 + i % 2)) for i in range(60)], bookings)
+    hotels = spark.createDataFrame([(0, "Pune", "Luxury"), (0, "Pune", "Luxury"), (1, None, None)], "property_id long, city string, category string")
+    trained = pricing.train_price_model(pricing.priced_bookings(known, hotels), f"{scratch}/price-model", trees=5)
+    odd = spark.createDataFrame([("new", 99, day, day, day, 1, "RT9", "web", 5), (None, None, None, None, None, None, None, None, 7),
+                                 ("free", 0, day, day, day, 1, "RT1", "web", 0), ("b1", 0, day, day, day, 1, "rt1", None, 9), ("b1", 0, day, day, day, 1, "rt1", None, 9)], bookings)
+    found = trained.expected_revenue(pricing.priced_bookings(odd, hotels)).collect()
+    assert sorted((r["booking_id"] or "", r["revenue_generated"]) for r in found) == [("", 7), ("b1", 9), ("b1", 9), ("new", 5)]
+    assert all(0 < r["expected_revenue"] < 4000 for r in found)
+
+
 def test_forecasts_start_after_the_last_full_week_and_beat_the_recent_mean(spark):
     m = jobs.model(spark, data_folder("sf0.01"))
     weekly = weekly_occupancy(m).cache()
