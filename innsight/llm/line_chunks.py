@@ -33,6 +33,10 @@ def _chunk(lines: Column, start: Column, size: Column) -> Column:
     return F.array_join(F.slice(lines, start + 1, size), "\n")
 
 
+def _hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
+
+
 def _starts(hashes: Column) -> Column:
     """Places where chunks start: the first, and those where the rolling hash of the lines from there on says so."""
 
@@ -48,10 +52,10 @@ def _chunks_and_pairs(lines: Column) -> Column:
     """``start``, ``size`` and ``hash`` of chunks of three lines or more (``whole``) and of all pairs; ``chunk`` says in which
     chunk they lie, null for a pair across two."""
 
-    def cut(filled: Column, starts: Column) -> Column:
+    def cut(hashes: Column, filled: Column, starts: Column) -> Column:
         def run(first: Column, last: Column, chunk: Column, whole: bool = False) -> Column:
             return let(F.get(filled, first), lambda start: let(F.get(filled, last) - start + 1, lambda size: F.struct(
-                start.alias("start"), size.alias("size"), F.xxhash64(_chunk(lines, start, size)).alias("hash"), chunk.cast("int").alias("chunk"),
+                start.alias("start"), size.alias("size"), F.xxhash64(F.slice(hashes, start + 1, size)).alias("hash"), chunk.cast("int").alias("chunk"),
                 F.lit(whole).alias("whole"))))
 
         def of_chunk(first: Column, j: Column) -> Column:
@@ -63,8 +67,8 @@ def _chunks_and_pairs(lines: Column) -> Column:
 
         return F.flatten(F.transform(starts, of_chunk))
 
-    return let(_filled(lines, _numbers(lines)), lambda filled: F.when(F.size(filled) > 1, let(
-        _starts(F.transform(filled, lambda i: F.xxhash64(F.get(lines, i)))), lambda starts: cut(filled, starts))))
+    return let(_hashes(lines), lambda hashes: let(_filled(lines, _numbers(lines)), lambda filled: F.when(F.size(filled) > 1, let(
+        _starts(F.transform(filled, lambda i: F.get(hashes, i))), lambda starts: cut(hashes, filled, starts)))))
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,7 +91,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
               .groupBy("id").agg(F.collect_list(F.struct("at", "size", "hash", "first")).alias("marked")))
     copies = stored(texts.join(marked, "id").select("lines", F.explode("marked").alias("m"))
                     .select("m.*", _chunk(F.col("lines"), F.col("m.at.start"), F.col("m.size")).alias("chunk"))
-                    .where(F.xxhash64("chunk") == F.col("hash")), "repeated-chunks")
+                    .where(F.xxhash64(_hashes(F.split("chunk", "\n"))) == F.col("hash")), "repeated-chunks")
     originals = copies.where("at = first").select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
     # A copy that overlaps its original, as in a run of equal lines, loses only what lies behind it.
     start = F.when(F.col("at.id") == F.col("first.id"), F.greatest("at.start", F.col("first.start") + F.col("size"))).otherwise(F.col("at.start"))
