@@ -1,6 +1,6 @@
 """Links between similar sets inside families of candidates, found tile by tile.
 
-A family is any group of sets that may be alike. A family that is too large for one task is cut into bands of
+A family is any group of sets that may be alike; a set can be in several. A family that is too large for one task is cut into bands of
 similar size (only sets of one band or of neighbouring ones can be alike) and these into blocks; a tile holds two
 blocks. Every set has a bitmap of hashed elements. Elements with a bit that the other bitmap lacks can't be shared, so
 bit counts bound the overlap from above. Families are compared by bitmaps alone first, and what they can't rule out are
@@ -123,11 +123,15 @@ def links_of_meetings(meetings: DataFrame, bitmaps: DataFrame, texts: DataFrame,
                       split: Callable[[np.ndarray, np.ndarray], Words]) -> DataFrame:
     """Links as from ``links_in_families`` between texts' sets of shingles.
 
-    ``meetings`` (``id``, ``first``) joins all texts that may be alike, directly or over others; ``bitmaps`` has ``id``, ``n`` and ``bitmap``
-    of them, ``texts`` has ``id`` and ``text``. ``meetings`` is read several times.
+    ``meetings`` (``id``, ``first``) has a row for every text and each text that it met at: two texts that may be alike have a ``first``
+    in common, or one is the other's. ``bitmaps`` has ``id``, ``n`` and ``bitmap`` of them, ``texts`` has ``id`` and ``text``. ``meetings``
+    is read several times.
+
+    A family is what met at one text, not all that is joined over others: in a large corpus chance meetings join most texts.
     """
     id_type = texts.schema["id"].dataType.simpleString()
-    families = connected_components(meetings, "id", "first").withColumnRenamed("component", "family")
+    families = (meetings.select("id", F.col("first").alias("family"))
+                .unionByName(meetings.select(F.col("first").alias("id"), F.col("first").alias("family"))).distinct())
     possible = stored(links_in_families(bitmaps.join(families, "id"), similarity, "bitmap"), "possible-links")
     families = connected_components(possible, "a", "b").withColumnRenamed("component", "family")
 
