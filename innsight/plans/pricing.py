@@ -3,6 +3,10 @@
 Boosted regression trees learn the price as a multiple of the room type's mean. A hotel is described by its own mean
 multiple. For a row that is learned from, that mean leaves out the fold of bookings it belongs to, so the trees never see
 the row's own price in it and learn how far the mean of a small hotel can be trusted.
+
+Trees cut every feature into few ranges, so bookings that are described alike are learned from as one row with their mean
+price and their number as its weight. For squared errors that gives the same trees, and there are far fewer such rows than
+bookings: days, guests, rooms and platforms take few values, and hotels are told apart by their level in hundredths.
 """
 
 from __future__ import annotations
@@ -57,7 +61,8 @@ class PriceModel:
 
 
 def room_means(priced: DataFrame) -> DataFrame:
-    return priced.rollup("room").agg(F.avg("revenue_generated").alias("room_mean"))
+    sums = priced.groupBy("room").agg(F.sum("revenue_generated").alias("total"), F.count("*").alias("n"))  # a few rows, so only they are added up twice
+    return sums.rollup("room").agg((F.sum("total") / F.sum("n")).alias("room_mean"))
 
 
 def with_room_mean(priced: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -80,7 +85,15 @@ def hotel_levels(priced: DataFrame, rooms: DataFrame) -> DataFrame:
                                               F.col("n").cast("double").alias("hotel_bookings"))
 
 
+def alike_bookings(described_rows: DataFrame) -> DataFrame:
+    """Rows with equal features as one: their mean ``multiple``, and how many ``bookings`` they are."""
+    return described_rows.groupBy(*NUMBERS, *NAMES).agg(F.avg(_multiple()).alias("multiple"), F.count("*").cast("double").alias("bookings"))
+
+
 def described(priced: DataFrame, rooms: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Rows with all features. A hotel's level is given in hundredths, and its size as the power of two below it."""
+    size = F.when(F.col("hotel_bookings") >= 1, F.pow(F.lit(2.0), F.floor(F.log2("hotel_bookings")))).otherwise(0.0)
+    hotels = hotels.select("property_id", "fold", F.round("hotel_level", 2).alias("hotel_level"), size.alias("hotel_bookings"))
     return (with_room_mean(priced, rooms).join(broadcast_if_small(hotels), ["property_id", "fold"], "left")
             .fillna({"hotel_level": 1.0, "hotel_bookings": 0.0}))
 
@@ -93,8 +106,8 @@ def train_price_model(priced: DataFrame, path: str, trees: int = 40, depth: int
     hotel_levels(priced, rooms).write.parquet(f"{path}/hotels")
     indexer = StringIndexer(inputCols=NAMES, outputCols=[f"{c}_index" for c in NAMES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMBERS + [f"{c}_index" for c in NAMES], outputCol="features")
-    boosted = GBTRegressor(labelCol="multiple", maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=64, seed=seed)
-    rows = described(priced, rooms, spark.read.parquet(f"{path}/hotels")).withColumn("multiple", _multiple())
+    boosted = GBTRegressor(labelCol="multiple", weightCol="bookings", maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=64, seed=seed)
+    rows = alike_bookings(described(priced, rooms, spark.read.parquet(f"{path}/hotels"))).checkpoint()
     Pipeline(stages=[indexer, assembler, boosted]).fit(rows).write().save(f"{path}/trees")
     return load_price_model(spark, path)
 

@@ -145,6 +145,19 @@ def test_a_hotels_mean_leaves_out_the_bookings_own_fold(spark, scratch):
     assert found == {(1, 0): (10.25 / 11, 1), (1, 1): (1, 2), (1, -1): (12.25 / 13, 3), (2, 1): (1, 0), (2, -1): (11.75 / 11, 1)}
 
 
+def test_alike_bookings_are_learned_from_as_one_weighted_row(spark):
+    """Two hotels of nearly the same level, whose bookings differ in price alone; all rows are made up for the test."""
+    day = datetime.date(2025, 5, 1)
+    made = [(i % 2, i % 5, "RT1", 90 + i % 21, day, "pune", "luxury", "web", 2.0, 3.0, 4.0, 1.0) for i in range(840)]
+    priced = spark.createDataFrame(made, "property_id long, fold int, room string, revenue_generated int, check_in_date date, city string, category string, "
+                                         "booking_platform string, nights double, weekday double, lead_days double, guests double")
+    rooms = pricing.room_means(priced)
+    rows = pricing.described(priced, rooms, pricing.hotel_levels(priced, rooms))
+    found = pricing.alike_bookings(rows).collect()
+    assert len(found) <= 3 and sum(r["bookings"] for r in found) == 840
+    assert sum(r["bookings"] * r["multiple"] for r in found) == pytest.approx(840)
+
+
 def test_prices_of_unknown_hotels_rooms_and_missing_values(spark, scratch):
     bookings = "booking_id string, property_id long, booking_date date, check_in_date date, checkout_date date, no_guests int, room_category string, booking_platform string, revenue_generated int"
     day = datetime.date(2025, 5, 1)
