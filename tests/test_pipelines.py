@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 import shutil
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -141,3 +142,11 @@ def test_report_refresh_writes_every_report(spark, tiny_dir):
         written = spark.read.parquet(summary[name].path)
         _, want = duckdb_rows(tiny_dir, sql[name])
         assert mismatches(_rows(written), want) == []
+
+
+def test_reports_are_written_side_by_side(spark, tiny_dir, monkeypatch):
+    """Each of the two reports, made up for the test, waits for the other one to begin."""
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(jobs, "report_jobs", lambda: dict.fromkeys(("one", "two"), lambda m: both.wait() >= 0 and m.rooms))
+    summary = {r.report: r.rows for r in jobs.report_refresh(spark, tiny_dir).collect()}
+    assert set(summary) == {"cell_kpis", "cancellation_city_platform_pivot", "one", "two"} and summary["one"] == summary["two"] > 0
