@@ -5,8 +5,8 @@ multiple. For a row that is learned from, that mean leaves out the fold of booki
 the row's own price in it and learn how far the mean of a small hotel can be trusted.
 
 Trees cut every feature into few ranges, so bookings that are described alike are learned from as one row with their mean
-price and their number as its weight. For squared errors that gives the same trees, and there are far fewer such rows than
-bookings: days, guests, rooms and platforms take few values, and hotels are told apart by their level in hundredths.
+price and their number as its weight. For squared errors a cut gains the same from such rows as from single bookings, and
+there are fewer of them: days, guests, rooms and platforms take few values, and a hotel's level is told in hundredths.
 """
 
 from __future__ import annotations
